@@ -36,6 +36,7 @@ def format_percent(current: Column, prior: Column) -> Column:
     The percentage is computed as ``100 * (c - p) / p`` from the sums so the
     rounding sees the exact quotient.
     """
-    c, p = current.cast("double"), prior.cast("double")
-    pct = F.round(F.lit(100.0) * (c - p) / p, 0).cast("long")
+    # Exact decimal arithmetic, so a change of exactly 28.5 % prints 29 %.
+    c, p = current.cast("decimal(38,10)"), prior.cast("decimal(38,10)")
+    pct = F.round(F.lit(100) * (c - p) / p, 0).cast("long")
     return F.when(p != 0, F.concat(F.format_number(pct, 0), F.lit("%")))

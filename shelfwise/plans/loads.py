@@ -65,8 +65,13 @@ def ingest_listing_sales(
 
 def item_version_order() -> list[Column]:
     """Latest update wins, then latest creation, then the smaller quantity
-    (NULL first: a cancellation wins), then the smaller price (NULL first)."""
-    return [
+    (NULL first: a cancellation wins), then the smaller price (NULL first).
+
+    Rows still tied are repeats of one version; the remaining columns break
+    such ties (smallest known value first) so the winner never depends on
+    batch order.
+    """
+    order = [
         F.col("updated_at"),
         F.col("created_at"),
         F.col("quantity").isNull(),
@@ -74,6 +79,9 @@ def item_version_order() -> list[Column]:
         F.col("item_price").isNull(),
         -F.col("item_price"),
     ]
+    for name in ("order_id", "seller_listing_id", "currency_id", "initial_quantity", "initial_item_price", "item_promotion_discount"):
+        order += [F.col(name).isNotNull(), -F.col(name)]
+    return order
 
 
 def item_bucket() -> Column:

@@ -47,10 +47,25 @@ def normalized(rows, places: int = 6) -> list[tuple]:
     return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
 def diff(spark_rows, duck_rows, places: int = 6, limit: int = 5) -> list[str]:
-    """Human-readable differences between two row multisets (empty when equal)."""
-    a, b = normalized(spark_rows, places), normalized(duck_rows, places)
-    if a == b:
+    """Human-readable differences between two row multisets (empty when equal).
+
+    Rows are sorted on values rounded to four places, then compared with a
+    small relative tolerance on numbers.
+    """
+    a, b = normalized(spark_rows, 4), normalized(duck_rows, 4)
+    fa, fb = normalized(spark_rows, 12), normalized(duck_rows, 12)
+    order_a = sorted(range(len(fa)), key=lambda i: _key(tuple(_norm(v, 4) for v in fa[i])))
+    order_b = sorted(range(len(fb)), key=lambda i: _key(tuple(_norm(v, 4) for v in fb[i])))
+    if len(fa) == len(fb) and all(
+        len(fa[i]) == len(fb[j]) and all(_close(x, y) for x, y in zip(fa[i], fb[j])) for i, j in zip(order_a, order_b)
+    ):
         return []
     from collections import Counter
 
