@@ -53,8 +53,14 @@ def restored_discount() -> Column:
     return F.coalesce(F.col("item_promotion_discount"), F.lit(0).cast("decimal(18,2)"))
 
 
-def order_lines(src: Sources, orders: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
-    """Orders with their items (an order without items keeps one row) and brand names."""
+def order_lines(
+    src: Sources, orders: DataFrame | None = None, items: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
+    """Orders with their items (an order without items keeps one row) and brand names.
+
+    ``how="inner"`` keeps only orders with items, which is all a report that
+    requires a known vendor needs, and is the form a stream of items can use.
+    """
     orders = src.channel_orders if orders is None else orders
     items = src.order_items if items is None else items
     branded_items = items.join(seller_listing_brands(src), "seller_listing_id", "left")
@@ -62,7 +68,7 @@ def order_lines(src: Sources, orders: DataFrame | None = None, items: DataFrame
     statuses = src.code_names("order_status", "order_status_id", "status")
     return (
         orders.withColumnRenamed("id", "order_id")
-        .join(branded_items, "order_id", "left")
+        .join(branded_items, "order_id", how)
         .join(F.broadcast(channels), "sales_channel_id", "left")
         .join(F.broadcast(statuses), "order_status_id", "left")
     )
@@ -108,7 +114,7 @@ def daily_order_status_from(
         .withColumn("order_date_pst", local_date(F.col("purchase_date"), zone))
         .where(F.col("order_date_pst") >= lit_date(start))
     )
-    lines = order_lines(src, orders, items)
+    lines = order_lines(src, orders, items, how="inner")
     excluded = list(excluded)
     kept = lines.where(
         F.col("vendor").isNotNull()

@@ -16,10 +16,11 @@ from shelfwise.plans import (
     sell_through_reports,
 )
 from shelfwise.plans.reference_sql import statements
+from shelfwise.streaming import streams
 
 MODULES = [
     sales_reports, forecast_reports, plan_reports, inventory_reports, scorecard_reports,
-    sell_through_reports, order_reports, loads,
+    sell_through_reports, order_reports, loads, streams,
 ]
 
 
