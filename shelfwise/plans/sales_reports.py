@@ -123,3 +123,9 @@ def listing_brands(spark: SparkSession, tables_dir: str, config: ReportConfig =
     rows = catalog.listing_brands(load(spark, tables_dir), config.brand_rules)
     rows.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("listing_id", F.col("catalog_brand"))
+
+
+def learned_weekly_demand_forecast(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Next thirteen Sunday weeks of units per brand, learned from its sales history."""
+    weekly = sales.weekly_brand_sales(branded_daily(load(spark, tables_dir), config))
+    return analytics.learned_weekly_forecast(weekly, calendar(config), config.smoothing_alpha, config.horizon_weeks)

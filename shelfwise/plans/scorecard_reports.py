@@ -99,7 +99,8 @@ class ScorecardParts:
             self.universe, actuals, names, self.demand, self.prior_horizon, self.plan_horizon, self.inventory,
             self.config.horizon_weeks,
         )
-        return combined, names
+        # Brand-sized; persisted so the total row and the brand rows share one computation.
+        return combined.persist(StorageLevel.MEMORY_AND_DISK), names
 
 
 def _parts(spark, tables_dir, config, plan_version=None) -> ScorecardParts:
