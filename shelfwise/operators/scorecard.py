@@ -34,9 +34,11 @@ def brand_universe(*brand_frames: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _left(universe: DataFrame, metrics: DataFrame, key: str = "catalog_brand") -> DataFrame:
-    renamed = metrics.withColumnRenamed(key, "_k")
-    return universe.join(renamed, universe["catalog_brand"] == renamed["_k"], "left").drop("_k")
+def _left(universe: DataFrame, metrics: DataFrame, tag: str, key: str = "catalog_brand") -> DataFrame:
+    """Left join on plain equality (the NULL brand matches nothing), keeping the left key."""
+    k = f"_key_{tag}"
+    renamed = metrics.select(F.col(key).alias(k), *[c for c in metrics.columns if c != key])
+    return universe.join(renamed, F.col("catalog_brand") == F.col(k), "left")
 
 
 def combine_brand_metrics(
@@ -55,11 +57,11 @@ def combine_brand_metrics(
     value, and the prior-horizon rate stays NULL without prior-year weeks.
     """
     j = universe
-    j = _left(j, actuals)
-    j = _left(j, demand.select("catalog_brand", "fcst_13w_units_total_im"))
-    j = _left(j, plan.withColumnRenamed("partner_brand", "catalog_brand").select("catalog_brand", "fcst_13w_units_total_ae"))
-    j = _left(j, prior_horizon.select("catalog_brand", "units_13w_yoy"))
-    j = _left(j, inventory.select("catalog_brand", "inv_asof_date", "inv_units", "inv_value_usd"))
+    j = _left(j, actuals, "actuals")
+    j = _left(j, demand.select("catalog_brand", "fcst_13w_units_total_im"), "demand")
+    j = _left(j, plan.select(F.col("partner_brand").alias("catalog_brand"), "fcst_13w_units_total_ae"), "plan")
+    j = _left(j, prior_horizon.select("catalog_brand", "units_13w_yoy"), "prior")
+    j = _left(j, inventory.select("catalog_brand", "inv_asof_date", "inv_units", "inv_value_usd"), "stock")
 
     def z(name: str, cast: str | None = None) -> Column:
         c = F.coalesce(F.col(name), F.lit(0))

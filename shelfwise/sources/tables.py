@@ -8,17 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sources.schemas import SCHEMAS
 
 
-# Small code tables of fixed size (a few hundred rows) that most plans join many times.
-CACHED_LOOKUPS = frozenset({"code_lists"})
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """A table is either ``<dir>/<name>.parquet`` (file or folder) or ``<dir>/<name>``."""
     base = tables_dir.rstrip("/")
@@ -59,10 +54,6 @@ class Sources:
                 df = self.spark.createDataFrame([], SCHEMAS[name])
             else:
                 df = read_table(self.spark, self.tables_dir, name)
-            if name in CACHED_LOOKUPS:
-                # A fixed-size lookup read by many branches of one plan: keep
-                # it in memory instead of rescanning it per join.
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._frames[name] = df
         return self._frames[name]
 
