@@ -2,8 +2,8 @@
 
 ``ScorecardParts`` builds every input relation once per run.  Branded
 brand-day sales feed the actual metrics, the prior-year horizon, the plan
-profile and the brand universe; they are persisted after the first use so
-the sales table is scanned once however many measures read it.
+profile and the brand universe; they are persisted (brand x day rows) so the
+sales table is scanned once however many measures read it.
 """
 
 from __future__ import annotations
@@ -99,8 +99,9 @@ class ScorecardParts:
             self.universe, actuals, names, self.demand, self.prior_horizon, self.plan_horizon, self.inventory,
             self.config.horizon_weeks,
         )
-        # Brand-sized; persisted so the total row and the brand rows share one computation.
-        return combined.persist(StorageLevel.MEMORY_AND_DISK), names
+        # The total row re-reads these brand rows; both branches share the same
+        # subplan, so Spark reuses its shuffles instead of recomputing them.
+        return combined, names
 
 
 def _parts(spark, tables_dir, config, plan_version=None) -> ScorecardParts:
