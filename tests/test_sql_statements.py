@@ -15,7 +15,7 @@ from shelfwise.plans import (
     scorecard_reports,
     sell_through_reports,
 )
-from shelfwise.plans.reference_sql import statements
+from shelfwise.plans.sql_statements import statements
 from shelfwise.streaming import streams
 
 MODULES = [
