@@ -11,6 +11,7 @@ from shelfwise.llm.lattice_lm import score_texts
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.quality import score_quality, train_quality_model
 from shelfwise.llm.secret_scan import scan_secrets
+from shelfwise.llm.suffix_dedup import remove_repeats
 
 #: A document at or above this score counts as good.
 GOOD_QUALITY = 0.3
@@ -42,6 +43,12 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents(table(spark, tables_dir, "documents"), words=4, percent=85)
 
 
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    cleaned = remove_repeats(table(spark, tables_dir, "documents"), length=100)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain, with the share of the item that was found."""
     return find_contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

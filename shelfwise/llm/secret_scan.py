@@ -106,3 +106,24 @@ def scan_secrets(docs: DataFrame, tokenizer_dir: str | None = None, most_chars_p
             )
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").mapInArrow(scan, SCHEMA)
+
+
+def redact_secrets(docs: DataFrame, tokenizer_dir: str | None = None, most_chars_per_token: float = 1.8, mark: str = "[secret]") -> DataFrame:
+    """The rows of ``docs`` with ``mark`` in place of every secret in ``text``; all other columns stay as they are."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary_file(tokenizer_dir)))
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        for batch in batches:
+            texts = []
+            for text in batch["text"].to_pylist():
+                pieces, at = [], 0
+                for start, _, end in find_secrets(text or "", encoding, most_chars_per_token):
+                    if end > at:
+                        pieces += [text[at:start], mark] if start >= at else []
+                        at = end
+                texts.append("".join([*pieces, text[at:]]) if pieces else text)
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type))
+
+    return docs.mapInArrow(redact, docs.schema)
