@@ -36,7 +36,8 @@ def share_budget(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has parent, node, weight, room and budget (the parent's).
     Children are taken in the order in which they fill up.  Those that fill get
-    their room; the others share what is left by weight.
+    their room; the others share what is left by weight.  What one unit of weight gets
+    grows as long as children fill and falls after that, so its highest value counts.
     """
     fills = F.when(F.col("weight") > 0, F.col("room") / F.col("weight")).otherwise(F.lit(float("inf")))
     order = Window.partitionBy("parent").orderBy("fills", "node")
@@ -44,7 +45,8 @@ def share_budget(nodes: DataFrame) -> DataFrame:
     onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     taken, weights = F.coalesce(F.sum("room").over(ahead), F.lit(0.0)), F.sum("weight").over(onward)
     level = F.when(weights > 0, F.greatest(F.col("budget") - taken, F.lit(0.0)) / weights).otherwise(F.lit(0.0))
-    return nodes.withColumn("fills", fills).withColumn("budget", F.least("room", F.col("weight") * level)).drop("fills")
+    highest = F.max("level").over(Window.partitionBy("parent"))
+    return nodes.withColumn("fills", fills).withColumn("level", level).withColumn("budget", F.least("room", F.col("weight") * highest)).drop("fills", "level")
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], total: float, most_epochs: float) -> DataFrame:
