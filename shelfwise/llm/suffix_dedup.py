@@ -129,6 +129,9 @@ FOUND = "doc bigint, tag bigint, start bigint, windows int, key bigint, hash big
 def compare_lot(lot: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Repeated runs of windows; and with their hashes the windows that are the first of their kind here, for spread keys."""
     lot = lot.sort_by([(name, "ascending") for name in ("key", *POSITION)])
+    columns = [np.asarray(lot[name]) for name in ("key", *POSITION)]
+    new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+    lot = lot.filter(pa.array(new))  # rows that repeat doc_id and text bring their fragments again
     sizes, keys = np.asarray(lot["windows"], np.int64) + length - 1, np.asarray(lot["key"])
     first = 0
     while first < len(sizes):
@@ -202,12 +205,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("tag"), text.alias("text"))
     # Of equal texts only the first is searched; the others repeat it from end to end.
-    copies = texts.where(F.octet_length("text") >= length).groupBy("tag", F.octet_length("text").alias("size"), F.crc32("text").alias("check"))
-    copies = saved(docs.sparkSession, copies.agg(F.min("doc").alias("doc"), F.count("*").alias("n")), "distinct_texts")
-    searched = texts.join(copies.select("doc", "tag"), ["doc", "tag"], "left_semi").dropDuplicates(["doc", "tag"])
+    spark, same = docs.sparkSession, ["tag", "size", "check"]
+    named = texts.where(F.octet_length("text") >= length).select("doc", "tag", F.octet_length("text").alias("size"), F.crc32("text").alias("check"))
+    firsts = named.groupBy(*same).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copies = saved(spark, named.join(firsts, same).where("doc > first").select("doc", "tag").distinct(), "copied_texts")
+    searched = texts.join(copies, ["doc", "tag"], "left_anti")
     spans = repeated_windows(searched, length).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    whole = copies.where("n > 1").select("tag", F.col("doc").alias("first_doc"))
-    marked = texts.join(spans, ["doc", "tag"], "left").join(whole, "tag", "left")
+    marked = texts.join(copies.withColumn("copy", F.lit(True)), ["doc", "tag"], "left").join(spans, ["doc", "tag"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,6 +229,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 values = [[batch["doc"][row].as_py()], [len(data)], [int(gone.sum())], [runs], [data[~gone].tobytes()]]
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, [pa.int64()] * 4 + [pa.binary()])], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    copy = F.coalesce(F.col("first_doc") < F.col("doc"), F.lit(False))
-    cleaned = marked.select("doc", "text", "spans", copy.alias("copy")).mapInArrow(cut, "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    cleaned = marked.select("doc", "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(cut, "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return cleaned.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
