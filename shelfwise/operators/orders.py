@@ -69,8 +69,8 @@ def order_lines(
     return (
         orders.withColumnRenamed("id", "order_id")
         .join(branded_items, "order_id", how)
-        .join(F.broadcast(channels), "sales_channel_id", "left")
-        .join(F.broadcast(statuses), "order_status_id", "left")
+        .join(channels, "sales_channel_id", "left")
+        .join(statuses, "order_status_id", "left")
     )
 
 
@@ -110,7 +110,7 @@ def daily_order_status_from(
     wanted = src.codes("sales_channel").where(F.col("code_name") == F.lit(channel))
     orders = (
         orders.where(F.col("purchase_date") >= F.lit(start - dt.timedelta(days=1)).cast("timestamp_ntz"))
-        .join(F.broadcast(wanted.select(F.col("code_id").alias("sales_channel_id"))), "sales_channel_id", "left_semi")
+        .join(wanted.select(F.col("code_id").alias("sales_channel_id")), "sales_channel_id", "left_semi")
         .withColumn("order_date_pst", local_date(F.col("purchase_date"), zone))
         .where(F.col("order_date_pst") >= lit_date(start))
     )
@@ -173,7 +173,7 @@ def approx_order_value_quantiles(src: Sources, accuracy: int = 10000) -> DataFra
     """
     orders = src.channel_orders.select(F.col("id").alias("order_id"), "sales_channel_id")
     channels = src.code_names("sales_channel", "sales_channel_id", "channel")
-    valued = order_values(src).join(orders, "order_id", "inner").join(F.broadcast(channels), "sales_channel_id", "left")
+    valued = order_values(src).join(orders, "order_id", "inner").join(channels, "sales_channel_id", "left")
     q = F.percentile_approx(F.col("order_value").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return valued.groupBy("channel").agg(F.count(F.lit(1)).alias("orders"), q.alias("q")).select(
         "channel",

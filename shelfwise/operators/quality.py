@@ -117,8 +117,8 @@ def order_integrity_check(src: Sources) -> DataFrame:
     )
     order_rows = (
         orders.join(item_orders, orders["id"] == item_orders["ioid"], "left")
-        .join(F.broadcast(statuses), orders["order_status_id"] == statuses["stid"], "left")
-        .join(F.broadcast(channels), orders["sales_channel_id"] == channels["chid"], "left")
+        .join(statuses, orders["order_status_id"] == statuses["stid"], "left")
+        .join(channels, orders["sales_channel_id"] == channels["chid"], "left")
         .agg(
             _count_where(F.col("_has_ioid").isNull()).alias("order_no_items"),
             _count_where(F.col("_has_stid").isNull()).alias("order_unknown_status"),

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.sinks import shared_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the total order ``order``.
@@ -21,10 +23,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     ``order`` must be a total order (end with a unique key) for ranks to be
     deterministic.
     """
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the range partitions, so partition ids are stable across both uses.
+    # Range boundaries come from a sample that each run draws anew, so the
+    # ranged rows are written once and both uses below read that copy.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.max("_pos").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

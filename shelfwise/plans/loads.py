@@ -32,7 +32,7 @@ ITEM_BUCKETS = 64
 
 def sales_failed_rule() -> Column:
     """Name of the first validation rule a sales row breaks, NULL when valid."""
-    country_ok = F.coalesce(F.col("country_code").rlike("^[A-Z]{2}$"), F.lit(False))
+    country_ok = F.coalesce(F.col("country_code").rlike(r"^[A-Z]{2}\z"), F.lit(False))
     return (
         F.when(~country_ok, F.lit("country_code_not_two_upper_letters"))
         .when(F.col("quantity").isNull(), F.lit("quantity_null"))
@@ -104,11 +104,13 @@ def upsert_order_items(
 
 
 def load_inventory(spark: SparkSession, rows: DataFrame, output: str | None = None) -> DataFrame:
-    """Write snapshots by date (a reload of a date replaces it); NULL region or quantity is quarantined."""
+    """Write snapshots by date (a reload of a date replaces it).
+
+    Rows with a NULL region or quantity are kept in the same partitions with their
+    ``failed_rule``, so a reload replaces them too; only rows without one are returned.
+    """
     out = output or run_dir(spark, "load_inventory_snapshots")
     failed = F.when(F.col("region").isNull(), F.lit("region_null")).when(F.col("quantity").isNull(), F.lit("quantity_null"))
     checked = rows.select(*INVENTORY_COLUMNS).withColumn("failed_rule", failed)
-    good = checked.where(F.col("failed_rule").isNull()).drop("failed_rule")
-    replace_partitions(spark, good, f"{out}/snapshots", "date")
-    replace_partitions(spark, checked.where(F.col("failed_rule").isNotNull()), f"{out}/quarantine", "date")
-    return spark.read.schema(rows.select(*INVENTORY_COLUMNS).schema).parquet(f"{out}/snapshots").select(*INVENTORY_COLUMNS)
+    replace_partitions(spark, checked, f"{out}/snapshots", "date")
+    return spark.read.schema(checked.schema).parquet(f"{out}/snapshots").where(F.col("failed_rule").isNull()).select(*INVENTORY_COLUMNS)

@@ -81,6 +81,9 @@ def test_inventory_reload_replaces_its_date(spark, scratch):
     assert sorted((str(r["date"]), r["quantity"]) for r in again.collect()) == [
         ("2026-06-01", 5), ("2026-06-01", 5), ("2026-06-02", 7)
     ]
+    # A date whose rows are all bad this time has no good rows left.
+    emptied = load_inventory(spark, frame(spark, "inventory_snapshots", day2[1:]), out)
+    assert {str(r["date"]) for r in emptied.collect()} == {"2026-06-01"}
 
 
 def write_batches(spark, folder, table, batches):

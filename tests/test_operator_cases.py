@@ -219,3 +219,11 @@ def test_global_row_number_matches_a_single_sort(spark):
     ranked = {r["k"]: r["rank"] for r in global_row_number(df, order, "rank").collect()}
     expected = sorted(data, key=lambda t: (t[1], -t[0], t[2]))
     assert [ranked[t[2]] for t in expected] == list(range(1, 501))
+
+
+def test_global_row_number_has_no_gaps_in_a_large_table(spark, scratch):
+    rows = spark.range(0, 400_000, 1, 12).select((F.xxhash64("id") % 1000).alias("score"), "id", F.uuid().alias("note"))
+    rows.write.parquet(f"{scratch}/rows")
+    ranked = global_row_number(spark.read.parquet(f"{scratch}/rows"), [F.desc("score"), F.col("id")], "rank")
+    found = ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    assert tuple(found) == (1, 400_000, 400_000)
