@@ -156,7 +156,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     groups = members.groupBy("n", "group").agg(F.first("prefix").alias("prefix"), F.min("id").alias("leader"))
     places = groups.select("n", "group", "leader", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
-    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("group", "n", "leader")).alias("hub")).where("groups > 1")
+    # The hub of a shingle has the fewest rarer ones, so of near copies the one with the fewest edits of its own.
+    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "n", "leader")).alias("hub")).where("groups > 1")
     lists = saved(spark, places.join(shared.select("shingle", "hub"), "shingle"), "shared_shingles")
     crowded = saved(spark, members.groupBy("n", "group").agg(F.count("*").alias("members"), F.min("id").alias("leader")).where("members > 1").select("n", "group", "leader"), "crowded_groups")
 
