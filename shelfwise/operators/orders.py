@@ -63,12 +63,12 @@ def order_lines(
     """
     orders = src.channel_orders if orders is None else orders
     items = src.order_items if items is None else items
-    branded_items = items.join(seller_listing_brands(src), "seller_listing_id", "left")
     channels = src.code_names("sales_channel", "sales_channel_id", "channel")
     statuses = src.code_names("order_status", "order_status_id", "status")
     return (
         orders.withColumnRenamed("id", "order_id")
-        .join(branded_items, "order_id", how)
+        .join(items, "order_id", how)
+        .join(seller_listing_brands(src), "seller_listing_id", "left")
         .join(channels, "sales_channel_id", "left")
         .join(statuses, "order_status_id", "left")
     )

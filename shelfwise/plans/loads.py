@@ -4,7 +4,8 @@
   merges the rest into a sales table partitioned by sale date, keeping the
   latest restatement of every (listing, hour, country).
 * ``upsert_order_items`` merges order line versions into a current-state
-  table partitioned by a hash bucket of the line key.
+  table partitioned by ranges of the line key.  Keys rise over time, so a
+  batch of recent lines leaves most partitions alone.
 * ``load_inventory`` writes snapshots partitioned by date; reloading a date
   replaces it.
 
@@ -20,14 +21,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.sources.sinks import merge_distinct, merge_latest, replace_partitions, run_dir
+from shelfwise.sources.sinks import merge_distinct, merge_latest, read_written, replace_partitions, run_dir
 from shelfwise.sources.tables import read_table
 
 SALES_KEY = ["listing_id", "order_date", "country_code"]
 SALES_COLUMNS = [f.name for f in SCHEMAS["listing_sales"].fields]
 ITEM_COLUMNS = [f.name for f in SCHEMAS["order_items"].fields]
 INVENTORY_COLUMNS = [f.name for f in SCHEMAS["inventory_snapshots"].fields]
-ITEM_BUCKETS = 64
+#: Order lines per partition of the current-state table.
+ITEM_RANGE = 10_000_000
 
 
 def sales_failed_rule() -> Column:
@@ -60,7 +62,7 @@ def ingest_listing_sales(
     """Clean current sales table: one row per listing, hour and country."""
     out = output or run_dir(spark, "ingest_listing_sales")
     merge_sales(spark, read_table(spark, tables_dir, "listing_sales"), out)
-    return spark.read.parquet(f"{out}/sales").select(*SALES_COLUMNS)
+    return read_written(spark, f"{out}/sales", SCHEMAS["listing_sales"]).select(*SALES_COLUMNS)
 
 
 def item_version_order() -> list[Column]:
@@ -84,14 +86,15 @@ def item_version_order() -> list[Column]:
     return order
 
 
-def item_bucket() -> Column:
-    return F.pmod(F.xxhash64("order_item_id"), F.lit(ITEM_BUCKETS)).cast("int")
+def item_range(lines: int = ITEM_RANGE) -> Column:
+    """Number of the key range that an order line belongs to."""
+    return F.coalesce(F.floor(F.col("order_item_id") / F.lit(lines)), F.lit(-1)).cast("bigint")
 
 
-def merge_order_items(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def merge_order_items(spark: SparkSession, batch: DataFrame, path: str, lines_per_range: int = ITEM_RANGE) -> None:
     """Upsert one batch of order item rows into the current-state table at ``path``."""
-    rows = batch.select(*ITEM_COLUMNS).withColumn("bucket", item_bucket())
-    merge_latest(spark, rows, path, ["order_item_id"], item_version_order(), "bucket")
+    rows = batch.select(*ITEM_COLUMNS).withColumn("id_range", item_range(lines_per_range))
+    merge_latest(spark, rows, path, ["order_item_id"], item_version_order(), "id_range")
 
 
 def upsert_order_items(
@@ -100,7 +103,7 @@ def upsert_order_items(
     """Current state of every order line: its latest version."""
     out = output or run_dir(spark, "upsert_order_items")
     merge_order_items(spark, read_table(spark, tables_dir, "order_items"), out)
-    return spark.read.parquet(out).select(*ITEM_COLUMNS)
+    return read_written(spark, out, SCHEMAS["order_items"]).select(*ITEM_COLUMNS)
 
 
 def load_inventory(spark: SparkSession, rows: DataFrame, output: str | None = None) -> DataFrame:

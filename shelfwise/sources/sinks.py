@@ -4,10 +4,10 @@ Tables are Parquet folders partitioned by a column derived from the row key
 (a sale date, a snapshot date or a hash bucket), so a key always lives in
 exactly one partition.  A merge reads only the partitions the new rows
 touch, keeps the winning row per key, and replaces just those partitions
-with Spark's dynamic partition overwrite.  The merged rows are checkpointed
-to the session's shared checkpoint folder first: the write then no longer
-depends on the files it replaces, and a merge interrupted midway can simply
-be run again, because picking the latest row per key is idempotent.
+with Spark's dynamic partition overwrite.  That overwrite removes an old
+partition before the new one is in place, so the merged rows are first written
+to a pending folder beside the table.  The next merge finishes a complete
+pending write that was stopped midway before it does anything else.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,6 +44,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _path(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop sees them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``; no rows if nothing was ever written."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def finish_pending(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
+    """Carry out merges of the table at ``path`` whose rows are complete but which were stopped while replacing partitions."""
+    folder, fs = _path(spark, f"{path}_pending")
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        pending = status.getPath().toString()
+        done = _path(spark, f"{pending}/_APPLIED")[0]
+        if fs.exists(_path(spark, f"{pending}/_SUCCESS")[0]) and not fs.exists(done):
+            write_partitions(spark.read.schema(schema).parquet(pending), path, [partition_col])
+            fs.create(done).close()
+
+
+def replace_safely(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions present in ``rows``, which may be computed from the table itself."""
+    if not table_exists(spark, path):
+        write_partitions(rows, path, [partition_col])
+        return
+    pending = f"{path}_pending/{uuid.uuid4().hex}"
+    rows.write.parquet(pending)
+    write_partitions(spark.read.schema(rows.schema).parquet(pending), path, [partition_col])
+    made, fs = _path(spark, pending)
+    fs.delete(made, True)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     # Rebalancing on the partition columns lets adaptive execution split a
@@ -59,8 +96,8 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (compared left to right).
 
-    Runs as a hash aggregate with ``max_by`` over a struct, so it combines
-    map-side and never sorts a whole key group.
+    ``max_by`` over a struct combines map-side, so a key with many versions
+    sends one row per task through the shuffle.
     """
     cols = [c for c in rows.columns if c not in keys]
     rank = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
@@ -81,25 +118,24 @@ def merge_latest(
     ``partition_col`` must be a function of the key.  Only partitions touched
     by ``updates`` are read and rewritten.
     """
+    finish_pending(spark, path, updates.schema, partition_col)
     combined = updates
     if table_exists(spark, path):
         current = spark.read.schema(updates.schema).parquet(path)
         touched = updates.select(partition_col).distinct()
         combined = current.join(touched, partition_col, "left_semi").unionByName(updates)
-    merged = latest_per_key(combined, keys, order)
-    shared_dir(spark)
-    write_partitions(merged.checkpoint(eager=True), path, [partition_col])
+    replace_safely(spark, latest_per_key(combined, keys, order), path, partition_col)
 
 
 def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:
     """Add rows to a table without creating duplicates (rerun-safe appends)."""
+    finish_pending(spark, path, rows.schema, partition_col)
     combined = rows
     if table_exists(spark, path):
         current = spark.read.schema(rows.schema).parquet(path)
         touched = rows.select(partition_col).distinct()
         combined = current.join(touched, partition_col, "left_semi").unionByName(rows)
-    shared_dir(spark)
-    write_partitions(combined.distinct().checkpoint(eager=True), path, [partition_col])
+    replace_safely(spark, combined.distinct(), path, partition_col)
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:

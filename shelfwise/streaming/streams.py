@@ -11,17 +11,10 @@ set: late rows always count.
 
 from __future__ import annotations
 
-
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.operators import orders as order_ops
@@ -29,11 +22,15 @@ from shelfwise.operators.catalog import listing_brand_weights
 from shelfwise.operators.sales import REVENUE, weighted
 from shelfwise.plans.loads import SALES_COLUMNS, merge_sales
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.sources.sinks import merge_latest, run_dir
+from shelfwise.sources.sinks import merge_latest, read_written, run_dir
 from shelfwise.sources.tables import Sources, table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Files that one micro-batch takes at most; each batch costs a merge, so large feeds want large batches.
+FILES_PER_BATCH = 1000
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table read as an append stream of Parquet files."""
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -48,24 +45,24 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _upsert_aggregates(spark: SparkSession, path: str, keys: list[str], partition_col: str):
-    """foreachBatch sink for update-mode aggregates: the newest batch's row per key wins."""
+def _upsert_aggregates(spark: SparkSession, path: str, keys: list[str], partition_col: str, *order: Column):
+    """foreachBatch sink for update-mode aggregates: the greatest row per key by ``order`` wins, then the newest batch's."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_latest(spark, rows, path, keys, [F.col("_batch")], partition_col)
+        merge_latest(spark, rows, path, keys, [*order, F.col("_batch")], partition_col)
 
     return sink
 
 
 def stream_daily_brand_sales(
-    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Daily brand revenue and units kept current while hourly sales stream in."""
     out = output or run_dir(spark, "stream_daily_brand_sales")
     src = Sources.load(spark, tables_dir)
     weights = listing_brand_weights(src, config.brand_rules)
-    sales = stream_table(spark, tables_dir, "listing_sales").where(F.col("country_code").isin(list(config.countries)))
+    sales = stream_table(spark, tables_dir, "listing_sales", files_per_batch).where(F.col("country_code").isin(list(config.countries)))
     agg = (
         sales.join(weights, "listing_id", "left")
         .groupBy("catalog_brand", F.to_date("order_date").alias("order_day"))
@@ -76,11 +73,11 @@ def stream_daily_brand_sales(
     )
     sink = _upsert_aggregates(spark, f"{out}/table", ["catalog_brand", "order_day"], "order_day")
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/table").select("catalog_brand", "order_day", "revenue", "units")
+    return read_written(spark, f"{out}/table", agg.schema).select("catalog_brand", "order_day", "revenue", "units")
 
 
 def stream_current_sales(
-    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Validated, deduplicated current sales table maintained from a stream of raw rows."""
     out = output or run_dir(spark, "stream_current_sales")
@@ -88,18 +85,18 @@ def stream_current_sales(
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_sales(spark, batch, out)
 
-    raw = stream_table(spark, tables_dir, "listing_sales")
+    raw = stream_table(spark, tables_dir, "listing_sales", files_per_batch)
     run_to_end(raw.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/sales").select(*SALES_COLUMNS)
+    return read_written(spark, f"{out}/sales", SCHEMAS["listing_sales"]).select(*SALES_COLUMNS)
 
 
 def stream_order_status_daily(
-    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The daily order status report kept current while order items stream in."""
     out = output or run_dir(spark, "stream_order_status_daily")
     src = Sources.load(spark, tables_dir)
-    items = stream_table(spark, tables_dir, "order_items")
+    items = stream_table(spark, tables_dir, "order_items", files_per_batch)
     report = order_ops.daily_order_status_from(
         src, src.channel_orders, items, config.order_start, config.order_channel, config.order_zone, config.excluded_brands
     )
@@ -107,71 +104,23 @@ def stream_order_status_daily(
     sink = _upsert_aggregates(spark, f"{out}/table", keys, "order_date_pst")
     run_to_end(report.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     cols = keys + ["tot_quantity", "tot_item_price", "tot_promo_discount", "total_gross_revenue"]
-    return spark.read.parquet(f"{out}/table").select(*cols)
-
-
-LATEST_STATE = T.StructType(
-    [
-        T.StructField("latest_date", T.DateType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
-LATEST_OUTPUT = T.StructType(
-    [
-        T.StructField("master_id", T.LongType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("latest_date", T.DateType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
-
-
-def _latest_stock(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new snapshot rows of one (item family, region) into its latest-date stock."""
-    latest, units, count = state.get if state.exists else (None, None, 0)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        newest = pdf["date"].max()
-        if latest is not None and newest < latest:
-            continue
-        rows = pdf[pdf["date"] == newest]
-        q = rows["quantity"].dropna()
-        batch_units = int(q.sum()) if len(q) else None
-        if latest is None or newest > latest:
-            latest, units, count = newest, batch_units, len(rows)
-        else:
-            units = batch_units if units is None else (units if batch_units is None else units + batch_units)
-            count += len(rows)
-    if latest is None:
-        return
-    state.update((latest, units, count))
-    yield pd.DataFrame(
-        {"master_id": [key[0]], "region": [key[1]], "latest_date": [latest], "units": [units], "row_count": [count]}
-    ).astype({"units": "Int64"})
+    return read_written(spark, f"{out}/table", report.schema).select(*cols)
 
 
 def stream_latest_inventory(
-    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Latest reported stock per item family and region as snapshot rows stream in.
 
-    The state per (item family, region) is one row: its newest date and the
-    stock on it, so state grows with the catalogue, not with history.
+    The running sums per (item family, region, date) are merged by date, so
+    late rows of the latest date count and those of older dates change nothing.
     """
     out = output or run_dir(spark, "stream_latest_inventory")
-    # Ship the state function by value so Python workers need not have this
-    # package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = stream_table(spark, tables_dir, "inventory_snapshots").select("master_id", "region", "date", "quantity")
-    latest = rows.groupBy("master_id", "region").applyInPandasWithState(
-        _latest_stock, LATEST_OUTPUT, LATEST_STATE, "update", GroupStateTimeout.NoTimeout
+    rows = stream_table(spark, tables_dir, "inventory_snapshots", files_per_batch)
+    sums = rows.groupBy("master_id", "region", F.col("date").alias("latest_date")).agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("row_count")
     )
-    bucketed = latest.withColumn("bucket", F.pmod(F.xxhash64("master_id"), F.lit(64)).cast("int"))
-    sink = _upsert_aggregates(spark, f"{out}/table", ["master_id", "region"], "bucket")
+    bucketed = sums.withColumn("bucket", F.pmod(F.xxhash64("master_id"), F.lit(64)).cast("int"))
+    sink = _upsert_aggregates(spark, f"{out}/table", ["master_id", "region"], "bucket", F.col("latest_date"))
     run_to_end(bucketed.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/table").select("master_id", "region", "latest_date", "units", "row_count")
-
-
+    return read_written(spark, f"{out}/table", sums.schema)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from frames import frame
-from shelfwise.plans.loads import load_inventory, merge_order_items, merge_sales
+from shelfwise.plans.loads import ingest_listing_sales, load_inventory, merge_order_items, merge_sales
 from shelfwise.streaming import streams
 
 
@@ -65,8 +65,8 @@ def test_order_item_upserts_replay_in_any_order(spark, scratch):
     merge_order_items(spark, batch2, backward)
     merge_order_items(spark, batch1, backward)
     merge_order_items(spark, batch1, backward)
-    f = spark.read.parquet(forward).drop("bucket")
-    assert rows(f) == rows(spark.read.parquet(backward).drop("bucket"))
+    f = spark.read.parquet(forward).drop("id_range")
+    assert rows(f) == rows(spark.read.parquet(backward).drop("id_range"))
     latest = {r["order_item_id"]: r["quantity"] for r in f.collect()}
     assert latest == {1: None, 2: 1}
 
@@ -125,3 +125,32 @@ def test_daily_brand_stream_counts_late_rows_once_across_restarts(spark, scratch
     write_batches(spark, tables, "listing_sales", [[], s2])
     got = streams.stream_daily_brand_sales(spark, tables, output=out).collect()
     assert [(r["catalog_brand"], r["units"]) for r in got] == [(None, 3)]
+
+
+def test_merge_finishes_a_write_that_was_stopped_midway(spark, scratch):
+    first = frame(spark, "order_items", [item(1, "2026-03-01 09:00:00", 2, 10), item(2, "2026-03-01 09:00:00", 1, 5)])
+    path = os.path.join(scratch, "lines")
+    merge_order_items(spark, first, path)
+    # A stop after the merged rows were complete and the old partition was gone.
+    held = spark.read.parquet(path).select(*first.columns, "id_range")
+    held.write.parquet(f"{path}_pending/stopped")
+    spark.createDataFrame([], held.schema).write.mode("overwrite").partitionBy("id_range").parquet(path)
+    merge_order_items(spark, frame(spark, "order_items", [item(3, "2026-03-02 09:00:00", 1, 1)]), path)
+    merge_order_items(spark, frame(spark, "order_items", [item(2, "2026-03-03 09:00:00", 9, 1)]), path)
+    got = {r["order_item_id"]: r["quantity"] for r in spark.read.parquet(path).collect()}
+    assert got == {1: 2, 2: 9, 3: 1}
+
+
+def test_recent_order_lines_leave_older_partitions_alone(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    merge_order_items(spark, frame(spark, "order_items", [item(k, "2026-03-01 09:00:00", 1, 1) for k in (5, 105, 205)]), path, lines_per_range=100)
+    files = lambda part: sorted(os.listdir(os.path.join(path, f"id_range={part}")))
+    before = {part: files(part) for part in (0, 1, 2)}
+    merge_order_items(spark, frame(spark, "order_items", [item(206, "2026-03-02 09:00:00", 1, 1)]), path, lines_per_range=100)
+    assert [files(part) == before[part] for part in (0, 1, 2)] == [True, True, False]
+
+
+def test_all_bad_sales_give_an_empty_table(spark, scratch):
+    tables = os.path.join(scratch, "raw")
+    write_batches(spark, tables, "listing_sales", [[sale("L1", 1, "us", 1, 1, 1)]])
+    assert ingest_listing_sales(spark, tables, output=os.path.join(scratch, "out")).count() == 0
