@@ -71,6 +71,33 @@ def day_range(start: dt.date, end_exclusive: dt.date) -> Column:
     return F.sequence(lit_date(start), lit_date(end_exclusive - DAY), F.expr("interval 1 day"))
 
 
+def period_bounds(run_date: Column, run_rate_weeks: int = 6, horizon_weeks: int = 13) -> list[Column]:
+    """The scorecard's period bounds for a column of run dates; ``ReportingCalendar`` has them for one date."""
+    this_week = sunday_week(run_date)
+    last_week, last_end = F.date_sub(this_week, 7), F.date_sub(this_week, 1)
+    start, end = F.date_add(this_week, 7), F.date_add(this_week, 7 * (horizon_weeks + 1))
+    first_month, after_months = F.trunc(start, "month"), F.add_months(F.trunc(F.date_sub(end, 1), "month"), 1)
+    year_before = lambda day: F.add_months(day, -12)
+    bounds = {
+        "this_week_start": this_week,
+        "last_week_start": last_week,
+        "last_week_end": last_end,
+        "start_6w": F.date_sub(last_week, 7 * (run_rate_weeks - 1)),
+        "start_6w_yoy": F.date_sub(last_week, 7 * (run_rate_weeks - 1) + 364),
+        "end_6w_yoy": F.date_sub(last_week, 364),
+        "ytd_start": F.trunc(last_end, "year"),
+        "ytd_start_yoy": year_before(F.trunc(last_end, "year")),
+        "last_week_end_yoy": year_before(last_end),
+        "start_13w": start,
+        "end_13w_excl": end,
+        "ae_month_start": first_month,
+        "ae_month_end_excl": after_months,
+        "prev_month_start": year_before(first_month),
+        "prev_month_end_excl": year_before(after_months),
+    }
+    return [bound.alias(name) for name, bound in bounds.items()]
+
+
 @dataclass(frozen=True)
 class ReportingCalendar:
     """Every period bound of the weekly scorecard for one as-of date.

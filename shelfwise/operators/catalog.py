@@ -101,6 +101,22 @@ def master_brand_weights(src: Sources, rules: Sequence[tuple[str, str]], keep_un
     return pb.groupBy("master_id", "catalog_brand").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def listing_owners(src: Sources) -> DataFrame:
+    """The distinct account owners of each listing and country: a director, a manager or both."""
+    products = src.products.select(F.col("id").alias("product_id"), "partner_id")
+    owners = src.brand_assignments.select(
+        F.col("vendor_id").alias("brand_code_id"), "country_code", "director_of_ecommerce", "ecommerce_manager"
+    ).where("director_of_ecommerce is not null or ecommerce_manager is not null")
+    return (
+        src.listings.select("listing_id", "product_id")
+        .join(products, "product_id")
+        .join(terminal_brands(src), "partner_id")
+        .join(owners.distinct(), "brand_code_id")
+        .select("listing_id", "country_code", "director_of_ecommerce", "ecommerce_manager")
+        .distinct()
+    )
+
+
 def active_listing_catalog(src: Sources, label: str) -> DataFrame:
     """The 15-column dimension of active, priced listings with a known seller.
 

@@ -123,3 +123,30 @@ def item_weeks_of_supply(owned_snapshot: DataFrame, item_forecast: DataFrame, we
     )
     rate = F.col("fcst_units") / F.lit(float(weeks))
     return joined.withColumn("wos_weeks", F.when(F.col("fcst_units") != 0, F.col("stock_units") / rate))
+
+
+def last_sale_dates(src: Sources, as_of: dt.date) -> DataFrame:
+    """The latest day up to ``as_of`` on which each item family sold, in any country."""
+    sold = src.listing_sales.where((F.col("quantity") > 0) & (F.col("order_date") < F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    per_listing = sold.groupBy("listing_id").agg(F.max(F.to_date("order_date")).alias("last_sale_date"))
+    products = src.products.select(F.col("id").alias("product_id"), "master_id")
+    return (
+        per_listing.join(src.listings.select("listing_id", "product_id"), "listing_id")
+        .join(products, "product_id")
+        .groupBy("master_id")
+        .agg(F.max("last_sale_date").alias("last_sale_date"))
+    )
+
+
+def idle_stock_items(owned_snapshot: DataFrame, item_forecast: DataFrame, last_sales: DataFrame, quiet_since: dt.date) -> DataFrame:
+    """Item families with stock, no forecast demand and no sale since ``quiet_since``."""
+    stock = owned_snapshot.groupBy("master_id").agg(
+        F.sum("quantity").cast("bigint").alias("stock_units"), F.sum("inventory_value_usd").cast(MONEY_SUM).alias("stock_value_usd")
+    )
+    wanted = item_forecast.where("units > 0").select("master_id")
+    return (
+        stock.where("stock_units > 0")
+        .join(wanted, "master_id", "left_anti")
+        .join(last_sales, "master_id", "left")
+        .where(F.col("last_sale_date").isNull() | (F.col("last_sale_date") < lit_date(quiet_since)))
+    )

@@ -8,11 +8,15 @@ number of weeks in the window, however many weeks had sales.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import DAY, ReportingCalendar, lit_date, sunday_week
 from shelfwise.functions.numbers import growth_rate
+from shelfwise.operators.catalog import listing_owners
+from shelfwise.sources.tables import Sources
 
 REVENUE = "decimal(28,2)"
 
@@ -132,6 +136,30 @@ def brand_growth_rates(daily: DataFrame, cal: ReportingCalendar) -> DataFrame:
     return actual_metrics(daily, cal, run_rate_columns(cal)).select("catalog_brand", *growth_columns())
 
 
+def account_owner_sales(src: Sources, countries: Sequence[str], cal: ReportingCalendar) -> DataFrame:
+    """Sales of last week, this year and the year before per (director, manager).
+
+    A sale counts once for each pair that owns its listing in its country, and for
+    the pair of NULLs if there is none.  Sales are summed per listing and
+    country before the owners are looked up.
+    """
+    sales = src.listing_sales.where(F.col("country_code").isin(list(countries))).select(
+        "listing_id", "country_code", F.to_date("order_date").alias("order_day"), F.col("converted_revenue").alias("revenue"), F.col("quantity").alias("units")
+    )
+    last_week = _between("order_day", cal.last_week, cal.last_week_end)
+    this_year, year_before = _between("order_day", cal.ytd_start, cal.last_week_end), _between("order_day", cal.ytd_start_yoy, cal.ytd_end_yoy)
+    sums = [
+        _sum_if(last_week, "revenue", REVENUE).alias("last_week_rev"),
+        _sum_if(last_week, "units", "bigint").alias("last_week_units"),
+        *ytd_columns(cal),
+    ]
+    per_listing = sales.where(last_week | this_year | year_before).groupBy("listing_id", "country_code").agg(*sums)
+    names = [name for name in per_listing.columns if name not in ("listing_id", "country_code")]
+    owned = per_listing.join(listing_owners(src), ["listing_id", "country_code"], "left").groupBy("director_of_ecommerce", "ecommerce_manager")
+    totals = owned.agg(*[F.sum(name).cast(per_listing.schema[name].dataType).alias(name) for name in names])
+    return totals.withColumn("ytd_rev_yoy_pct", growth_rate(F.col("ytd_rev"), F.col("ytd_rev_yoy")))
+
+
 def prior_year_horizon_actuals(weekly: DataFrame, cal: ReportingCalendar, weeks: int) -> DataFrame:
     """Units in the forecast horizon shifted back 52 weeks; brands without such weeks are absent."""
     in_range = (F.col("week_start") >= lit_date(cal.horizon_start_yoy)) & (

@@ -20,11 +20,15 @@ RATE_COLUMNS = [
     "last_6w_rev_run_rate_yoy",
     "last_6w_units_run_rate_yoy",
 ]
-WEEK_COLUMNS = [f"rev_wk_{k}" for k in range(5, -1, -1)] + [f"units_wk_{k}" for k in range(5, -1, -1)]
 LAST_WEEK_COLUMNS = ["last_week_rev", "last_week_units", "last_week_rev_yoy", "last_week_units_yoy"]
 YTD_COLUMNS = ["ytd_rev", "ytd_units", "ytd_rev_yoy", "ytd_units_yoy"]
 
 
+def week_column_names(weeks: int) -> list[str]:
+    """Revenue and unit columns of the last ``weeks`` complete weeks, oldest first."""
+    return [f"{measure}_wk_{k}" for measure in ("rev", "units") for k in range(weeks - 1, -1, -1)]
+
+
 def brand_universe(*brand_frames: DataFrame) -> DataFrame:
     """Distinct brands across the given relations; NULL appears once if any has it."""
     frames = [f.select("catalog_brand") for f in brand_frames]

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
+from shelfwise.functions.dates import DAY
 from shelfwise.operators import forecast, inventory
 from shelfwise.operators.ranking import global_row_number
 from shelfwise.plans.common import calendar, load
 from shelfwise.plans.forecast_reports import resolved
+from shelfwise.sources.tables import Sources
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
@@ -38,16 +40,27 @@ def inventory_region_freshness(spark: SparkSession, tables_dir: str, config: Rep
     return inventory.inventory_region_freshness(load(spark, tables_dir).inventory_snapshots, config.as_of)
 
 
-def item_weeks_of_supply(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
-    """Weeks of owned stock cover per item family against its horizon forecast."""
+def owned_and_forecast(src: Sources, config: ReportConfig) -> tuple[DataFrame, DataFrame]:
+    """Owned stock rows of the latest snapshot, and forecast units per item family over the horizon."""
     cal = calendar(config)
-    src = load(spark, tables_dir)
     snapshot = inventory.latest_snapshot(src.inventory_snapshots, config.as_of, config.inventory_regions)
     owned = inventory.owned_stock(src, snapshot, config.inventory_regions, config.not_owned_pattern, config.on_order_pattern)
-    items = forecast.horizon_units_by_item(resolved(src, config), cal.horizon_start, cal.horizon_end)
+    return owned, forecast.horizon_units_by_item(resolved(src, config), cal.horizon_start, cal.horizon_end)
+
+
+def item_weeks_of_supply(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Weeks of owned stock cover per item family against its horizon forecast."""
+    owned, items = owned_and_forecast(load(spark, tables_dir), config)
     return inventory.item_weeks_of_supply(owned, items, config.horizon_weeks)
 
 
+def idle_stock_items(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Item families whose owned stock neither sold for a horizon's length nor has forecast demand."""
+    src = load(spark, tables_dir)
+    quiet_since = config.as_of - 7 * config.horizon_weeks * DAY
+    return inventory.idle_stock_items(*owned_and_forecast(src, config), inventory.last_sale_dates(src, config.as_of), quiet_since)
+
+
 def stockout_risk_items(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Item families covering fewer than four forecast weeks, ranked by cover (1 = most at risk)."""
     cover = item_weeks_of_supply(spark, tables_dir, config)

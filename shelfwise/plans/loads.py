@@ -16,7 +16,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
@@ -106,6 +106,26 @@ def upsert_order_items(
     return read_written(spark, out, SCHEMAS["order_items"]).select(*ITEM_COLUMNS)
 
 
+def order_line_versions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Add a batch to the table of all order line versions, and return the whole history.
+
+    A version holds from ``updated_at`` until the line's next one.  That end is
+    worked out on reading, so a late version splits the period it falls into.
+    """
+    rows = batch.select(*ITEM_COLUMNS).withColumn("id_range", item_range())
+    merge_latest(spark, rows, path, ["order_item_id", "updated_at"], item_version_order(), "id_range")
+    next_update = F.lead("updated_at").over(Window.partitionBy("order_item_id").orderBy("updated_at"))
+    history = read_written(spark, path, SCHEMAS["order_items"]).select(*ITEM_COLUMNS, next_update.alias("valid_to"))
+    return history.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def order_line_history(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """Every version of each order line with its period of validity."""
+    return order_line_versions(spark, read_table(spark, tables_dir, "order_items"), output or run_dir(spark, "order_line_history"))
+
+
 def load_inventory(spark: SparkSession, rows: DataFrame, output: str | None = None) -> DataFrame:
     """Write snapshots by date (a reload of a date replaces it).
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
-from shelfwise.functions.dates import DAY, lit_date
+from shelfwise.functions.dates import DAY, lit_date, period_bounds
 from shelfwise.operators import analytics, catalog, metrics, sales
 from shelfwise.plans.common import calendar, load
 from shelfwise.sources.tables import Sources
@@ -125,6 +125,17 @@ def listing_brands(spark: SparkSession, tables_dir: str, config: ReportConfig =
     return spark.read.parquet(out).select("listing_id", F.col("catalog_brand"))
 
 
+def reporting_calendar(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Every scorecard period bound for each date that has sales, so that reports can cover many run dates at once."""
+    days = load(spark, tables_dir).listing_sales.select(F.to_date("order_date").alias("run_date")).distinct()
+    return days.select("run_date", *period_bounds(F.col("run_date"), config.run_rate_weeks, config.horizon_weeks))
+
+
+def account_owner_sales(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Last week's and year-to-date sales per account owner and director; sales that nobody owns have neither."""
+    return metrics.account_owner_sales(load(spark, tables_dir), config.countries, calendar(config))
+
+
 def learned_weekly_demand_forecast(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Next thirteen Sunday weeks of units per brand, learned from its sales history."""
     weekly = sales.weekly_brand_sales(branded_daily(load(spark, tables_dir), config))

@@ -20,6 +20,7 @@ from shelfwise.operators import analytics, forecast, inventory, metrics, plan, s
 from shelfwise.plans.common import calendar, load
 from shelfwise.plans.forecast_reports import resolved
 from shelfwise.plans.plan_reports import normalized_plan
+from shelfwise.sources.sinks import read_written, run_dir, write_partitions
 from shelfwise.sources.tables import Sources
 
 
@@ -93,7 +94,7 @@ class ScorecardParts:
         if weekly_columns == "rates":
             cols, names = metrics.run_rate_columns(self.cal), scorecard.RATE_COLUMNS
         else:
-            cols, names = metrics.week_columns(self.cal), scorecard.WEEK_COLUMNS
+            cols, names = metrics.week_columns(self.cal), scorecard.week_column_names(self.config.run_rate_weeks)
         actuals = metrics.actual_metrics(self.daily, self.cal, cols)
         combined = scorecard.combine_brand_metrics(
             self.universe, actuals, names, self.demand, self.prior_horizon, self.plan_horizon, self.inventory,
@@ -175,6 +176,20 @@ def brand_scorecard_weekly(spark: SparkSession, tables_dir: str, config: ReportC
     return scorecard.format_scorecard(full, names)
 
 
+def brand_scorecard_weekly_numeric(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """The weekly-column scorecard as numbers, loaded into a table whose slice for the run date it replaces."""
+    out = output or run_dir(spark, "brand_scorecard_weekly_numeric")
+    rows, names = _parts(spark, tables_dir, config, config.weekly_plan_version).brand_rows("weeks")
+    full = scorecard.with_ratios(scorecard.append_total_row(rows, names, config.total_label, config.horizon_weeks))
+    numbers = full.select(
+        F.lit(config.as_of).cast("date").alias("run_date"), *scorecard.report_columns(names), F.col("is_total").cast("int").alias("is_total")
+    )
+    write_partitions(numbers, out, ["run_date"])
+    return read_written(spark, out, numbers.schema).select(*numbers.columns)
+
+
 def wednesdays(start: dt.date, end: dt.date) -> list[dt.date]:
     first = start + dt.timedelta(days=(2 - start.weekday()) % 7)
     out = []
@@ -200,8 +215,6 @@ def scorecard_history_backfill(
     stopped backfill resumes by rerunning.  The branded sales are computed
     once and shared by every run date.
     """
-    from shelfwise.sources.sinks import run_dir, write_partitions
-
     end = end or config.as_of
     start = start or end - dt.timedelta(days=27)
     out = output or run_dir(spark, "scorecard_history")
