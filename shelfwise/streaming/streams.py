@@ -123,4 +123,4 @@ def stream_latest_inventory(
     bucketed = sums.withColumn("bucket", F.pmod(F.xxhash64("master_id"), F.lit(64)).cast("int"))
     sink = _upsert_aggregates(spark, f"{out}/table", ["master_id", "region"], "bucket", F.col("latest_date"))
     run_to_end(bucketed.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return read_written(spark, f"{out}/table", sums.schema)
+    return read_written(spark, f"{out}/table", sums.schema).select(*sums.columns)
