@@ -1,4 +1,4 @@
-"""SimHash fingerprints of texts, and all pairs within a Hamming radius.
+"""SimHash fingerprints of texts, all pairs within a Hamming radius, and near copies of given texts.
 
 Every pair of neighbouring words casts a weighted vote on each bit of the
 fingerprint, for or against as the pair's hash says; the sign of the sum is the
@@ -10,17 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import acos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.saved import saved
 from shelfwise.llm.text_arrays import blocks, mix, word_hashes
 
 BITS = 256
 #: Terms share this many vote patterns, each of them used with either sign.
 PATTERNS = 2048
+#: Queries (32 bytes each) that every task holds at once; more are answered in several passes.
+QUERIES_PER_PASS = 1 << 20
 
 
 def vote_patterns() -> np.ndarray:
@@ -105,6 +109,7 @@ def close_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 7) ->
     into radius + 1 blocks.  Two fingerprints within the radius agree in one
     block at least, so one table keyed by each block finds every pair.
     Repeated fingerprints are looked up once.  Null fingerprints match none.
+    This suits small radii; edited texts are further apart, see ``near_copies``.
     """
     blocks_wanted = radius + 1
     if BITS // 8 % blocks_wanted:
@@ -118,3 +123,55 @@ def close_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 7) ->
     pairs = keyed(queries, "query").join(keyed(table, "fingerprint"), "block")
     apart = distance("query", "fingerprint")
     return pairs.select("query", "fingerprint", apart.alias("bits_apart")).where(F.col("bits_apart") <= radius).distinct()
+
+
+def radius_of(similarity: float) -> int:
+    """How many bits apart texts may be whose sets of word pairs have this Jaccard similarity.
+
+    Each bit differs with the probability angle / pi of their vectors.  Two
+    standard deviations above the mean take in 97 % of the pairs that are just so similar, and more of closer ones.
+    """
+    differs = acos(2 * similarity / (1 + similarity)) / pi
+    return round(BITS * differs + 2 * sqrt(BITS * differs * (1 - differs)))
+
+
+def rows_within(queries: np.ndarray, table: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each query that has any, the rows of ``table`` at most ``radius`` bits away; both have four 64-bit words a row."""
+    first, second = np.ascontiguousarray(table[:, 0]), np.ascontiguousarray(table[:, 1])
+    for k, query in enumerate(queries):
+        # Half of the bits rule out nearly all rows.
+        at = np.flatnonzero(np.bitwise_count(first ^ query[0]) + np.bitwise_count(second ^ query[1]) <= radius)
+        at = at[np.bitwise_count(table[at] ^ query).sum(axis=1, dtype=np.int64) <= radius]
+        if len(at):
+            yield k, at
+
+
+def near_copies(queries: DataFrame, table: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The documents of ``table`` (doc_id, fingerprint) close to each distinct fingerprint of ``queries``.
+
+    Returns ``fingerprint`` and ``close_ids``, the sorted doc_ids of all rows within
+    ``radius_of(similarity)`` bits, those with the same fingerprint included.  At
+    such a radius blocks of bits hardly narrow the search, so every query
+    is compared with every row.  Null fingerprints and fingerprints without a close row are left out.
+    """
+    spark, radius = table.sparkSession, radius_of(similarity)
+    wanted = saved(spark, queries.select("fingerprint").where("fingerprint is not null").distinct(), "wanted_fingerprints")
+    rows = table.selectExpr("cast(doc_id as bigint) doc_id", "fingerprint").where("doc_id is not null and fingerprint is not null")
+    words = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+
+    def one_pass(some: DataFrame) -> DataFrame:
+        shared = spark.sparkContext.broadcast(words(some.toArrow()["fingerprint"]))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch["doc_id"].to_numpy()
+                found = [(shared.value[k].tobytes(), ids[at]) for k, at in rows_within(shared.value, words(batch["fingerprint"]), radius)]
+                columns = [pa.array([query for query, _ in found], pa.binary()), pa.array([close for _, close in found], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["fingerprint", "close_ids"])
+
+        return rows.mapInArrow(search, "fingerprint binary, close_ids array<bigint>")
+
+    passes = max(1, -(-wanted.count() // QUERIES_PER_PASS))
+    of_pass = F.pmod(F.xxhash64("fingerprint"), F.lit(passes))
+    found = reduce(DataFrame.unionAll, [one_pass(wanted.where(of_pass == k)) for k in range(passes)])
+    return found.groupBy("fingerprint").agg(F.array_sort(F.flatten(F.collect_list("close_ids"))).alias("close_ids"))
