@@ -3,8 +3,8 @@
 Three patterns find what credentials usually look like.  A fourth test finds
 the rest: a public byte-pair vocabulary spends few tokens on words and many on
 random characters, so a long unbroken string with few characters per token is
-random.  Digests and identifiers look random too but are no secrets; they are
-left out of that test.
+random, as is such a stretch within a longer path or name.  Digests and identifiers
+look random too but are no secrets; they are left out of that test.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,13 +29,18 @@ FORMS = (
 KINDS = (*(form[0] for form in FORMS), "random")
 #: How the vocabulary's tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RANDOM = 20
+UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}")
 DIGIT_OR_CASE_CHANGE = re.compile(r"[0-9]|[a-z][A-Z]")
 #: Hexadecimal digests, UUIDs and plain numbers.
-KNOWN_HARMLESS = re.compile(
-    r"(?i:(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_=+/-]+)"
+IDENTIFIER = (
+    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 )
+KNOWN_HARMLESS = re.compile(rf"(?i:{IDENTIFIER}|[0-9_=+/-]+)")
+HARMLESS_PART = re.compile(rf"(?i:(?<![0-9a-z])(?:{IDENTIFIER})(?![0-9a-z]))")
+#: A random stretch ends where what follows has this many characters more than its tokens would have at the limit.
+WORDS_FOLLOW = 6.0
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -47,12 +53,62 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def may_be_secret(string: str) -> bool:
+    return bool(DIGIT_OR_CASE_CHANGE.search(string)) and not KNOWN_HARMLESS.fullmatch(string)
+
+
+def random_stretches(string: str, encoding: tiktoken.Encoding, most_chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Stretches of LEAST_RANDOM characters or more that are random by themselves, whatever they are joined to.
+
+    ``gain`` grows with each token shorter than the limit and falls with each
+    longer one, so a stretch is random if its gain is higher at the end than at the start.
+    Marks between words don't count: paths and file names have many.
+    """
+    ends, gain = [0], [0.0]
+    for token in encoding.encode_ordinary(string):
+        piece = encoding.decode_single_token_bytes(token)
+        ends.append(ends[-1] + len(piece))
+        gain.append(gain[-1] + (most_chars_per_token - len(piece) if piece.isalnum() else 0))
+    first = behind = lowest = 0
+    at = 1
+    while at < len(ends):
+        while ends[at] - ends[behind] >= LEAST_RANDOM:
+            lowest = behind if gain[behind] <= gain[lowest] else lowest
+            behind += 1
+        if behind == first or gain[at] <= gain[lowest]:
+            at += 1
+            continue
+        last = at
+        while at < len(ends) and gain[at] > gain[last] - WORDS_FOLLOW:
+            last = at if gain[at] > gain[last] else last
+            at += 1
+        lowest = min((k for k in range(first, last) if ends[last] - ends[k] >= LEAST_RANDOM), key=lambda k: (gain[k], -k))
+        # Letters and digits without a mark between them belong together.
+        start, end = ends[lowest], ends[last]
+        while start > ends[first] and string[start].isalnum() and string[start - 1].isalnum():
+            start -= 1
+        while end < len(string) and string[end].isalnum() and string[end - 1].isalnum():
+            end += 1
+        if may_be_secret(string[start:end]):
+            yield start, end
+        first = behind = lowest = bisect_left(ends, end)
+        at = first + 1
+
+
 def random_strings(text: str, encoding: tiktoken.Encoding, most_chars_per_token: float) -> Iterator[tuple[int, int]]:
     for match in UNBROKEN.finditer(text):
         string = match[0]
-        if DIGIT_OR_CASE_CHANGE.search(string) and not KNOWN_HARMLESS.fullmatch(string):
-            if len(string) < most_chars_per_token * len(encoding.encode_ordinary(string)):
-                yield match.span()
+        if not may_be_secret(string):
+            continue
+        if len(string) < most_chars_per_token * len(encoding.encode_ordinary(string)):
+            yield match.span()
+            continue
+        at = 0
+        for start, end in [*(part.span() for part in HARMLESS_PART.finditer(string)), (len(string), len(string))]:
+            if start - at >= LEAST_RANDOM:
+                for a, b in random_stretches(string[at:start], encoding, most_chars_per_token):
+                    yield match.start() + at + a, match.start() + at + b
+            at = end
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, most_chars_per_token: float) -> list[tuple[int, int, int]]:
