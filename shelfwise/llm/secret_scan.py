@@ -13,7 +13,7 @@ import base64
 import hashlib
 import os
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +39,8 @@ IDENTIFIER = (
 )
 KNOWN_HARMLESS = re.compile(rf"(?i:{IDENTIFIER}|[0-9_=+/-]+)")
 HARMLESS_PART = re.compile(rf"(?i:(?<![0-9a-z])(?:{IDENTIFIER})(?![0-9a-z]))")
+#: A known form without an end of its own may take so many characters of a random string that it touches.
+MOST_TAKEN = 4
 #: A random stretch ends where what follows has this many characters more than its tokens would have at the limit.
 WORDS_FOLLOW = 6.0
 
@@ -95,20 +97,46 @@ def random_stretches(string: str, encoding: tiktoken.Encoding, most_chars_per_to
         at = first + 1
 
 
-def random_strings(text: str, encoding: tiktoken.Encoding, most_chars_per_token: float) -> Iterator[tuple[int, int]]:
+def outside(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of start to end without ``spans``, which are in order and don't overlap."""
+    for a, b in spans[bisect_right(spans, start, key=lambda span: span[1]) :]:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = b
+    if start < end:
+        yield start, end
+
+
+def random_strings(text: str, encoding: tiktoken.Encoding, most_chars_per_token: float, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Random strings outside the ``known`` spans."""
     for match in UNBROKEN.finditer(text):
-        string = match[0]
-        if not may_be_secret(string):
-            continue
-        if len(string) < most_chars_per_token * len(encoding.encode_ordinary(string)):
-            yield match.span()
-            continue
-        at = 0
-        for start, end in [*(part.span() for part in HARMLESS_PART.finditer(string)), (len(string), len(string))]:
-            if start - at >= LEAST_RANDOM:
-                for a, b in random_stretches(string[at:start], encoding, most_chars_per_token):
-                    yield match.start() + at + a, match.start() + at + b
-            at = end
+        for first, last in outside(*match.span(), known):
+            while first > match.start() and first < last and not text[first].isalnum():
+                first += 1  # the mark after a known span
+            string = text[first:last]
+            touches = first > match.start() and text[first - 1].isalnum() or last < match.end() and text[last].isalnum()
+            if len(string) < LEAST_RANDOM - touches * MOST_TAKEN or not may_be_secret(string):
+                continue
+            if len(string) < most_chars_per_token * len(encoding.encode_ordinary(string)):
+                yield first, last
+                continue
+            harmless = [part.span() for part in HARMLESS_PART.finditer(string)]
+            for a, b in outside(0, len(string), harmless):
+                for start, end in random_stretches(string[a:b], encoding, most_chars_per_token):
+                    yield first + a + start, first + a + end
+
+
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as spans in order that don't overlap."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, most_chars_per_token: float) -> list[tuple[int, int, int]]:
@@ -119,10 +147,8 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, most_chars_per_token: f
         for match in pattern.finditer(text)
         if match.end(group) - match.start(group) >= least
     ]
-    known = list(found)
-    for start, end in random_strings(text, encoding, most_chars_per_token):
-        if not any(a < end and start < b for a, _, b in known):
-            found.append((start, len(FORMS), end))
+    known = joined([(start, end) for start, _, end in found])
+    found += [(start, len(FORMS), end) for start, end in random_strings(text, encoding, most_chars_per_token, known)]
     return sorted(found)
 
 
