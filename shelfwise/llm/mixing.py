@@ -3,8 +3,9 @@
 Sources hang in a tree, such as domain, language and source.  Weights share the
 budget out from the top down.  A node that has too few tokens gives the
 shortage to its siblings; only what they can't take either reaches the level
-above.  Each source then adds whole documents in a seeded random order until its
-budget is met, going through its documents again if it may repeat them.
+above.  Each source then adds whole documents in a seeded random order until it is
+as close to its budget as it gets, going through its documents again if it may repeat
+them.  What whole documents leave over, or take too much, a sibling makes up for.
 """
 
 from __future__ import annotations
@@ -64,6 +65,49 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     return leaves.withColumn("parent", path(len(levels))).join(budgets, "parent").drop("parent")
 
 
+def nearest_ends(counts: DataFrame, goals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Where the seeded order of each leaf in ``goals`` is to end so that it comes closest to its ``budget``.
+
+    ``counts`` has the leaf's ``names``, _draw and tokens of each document, ``goals`` names, tokens, texts and
+    budget.  Returns names, ``whole`` epochs, ``_end`` (documents below it are used once more) and the tokens ``got``.
+    """
+    whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
+    rest = F.greatest(F.col("budget") - whole * F.col("tokens"), F.lit(0.0))
+    ranges = F.ceil(F.col("texts") * F.lit(RANGES_PER_MILLION / 1e6))
+    goals = saved(counts.sparkSession, goals.select(*names, F.col("tokens").alias("all"), whole.alias("whole"), rest.alias("rest"), ranges.alias("ranges")), "mix_goals")
+
+    # First the range of the order in which the rest is reached, then the document within it.
+    ranged = counts.join(goals, names).withColumn("range", F.floor(F.col("_draw") * F.col("ranges") / F.lit(1 << 40)))
+    sizes = ranged.groupBy(*names, "range", "rest").agg(F.sum("tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy(*names).orderBy("range")) - F.col("tokens")
+    last = sizes.withColumn("before", before).where("before <= rest and before + tokens > rest").select(*names, "range", "before")
+    within = ranged.join(last, [*names, "range"]).groupBy(*names, "range", "before", "rest", "_draw").agg(F.sum("tokens").alias("tokens"))
+    used = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names, "range").orderBy("_draw"))
+    crossing = within.withColumn("used", used).where("used > rest and used - tokens <= rest")
+    taken = F.col("used") - F.col("rest") < F.col("rest") - (F.col("used") - F.col("tokens"))
+    ends = crossing.select(*names, (F.col("_draw") + taken.cast("int")).alias("_end"), F.when(taken, F.col("used")).otherwise(F.col("used") - F.col("tokens")).alias("part"))
+    got = F.col("whole") * F.col("all") + F.coalesce("part", "all")
+    return goals.join(ends, names, "left").select(*names, "whole", F.coalesce("_end", F.lit(1 << 40)).alias("_end"), got.alias("got"))
+
+
+def hand_over(counts: DataFrame, plan: DataFrame, names: Sequence[str], depth: int) -> DataFrame:
+    """Let one leaf below each node of this depth make up for what all its leaves together miss or exceed.
+
+    That is the leaf with most room if tokens are missing, else the one with most tokens.
+    """
+    leaf = [*names, "tokens", "texts", "room", "got"]
+    nodes = plan.groupBy(*[F.col(name).alias(f"{name}_node") for name in names[:depth]]).agg(
+        (F.sum("budget") - F.sum("got")).alias("missing"),
+        F.max(F.struct((F.col("room") - F.col("got")).alias("most"), *leaf)).alias("emptiest"),
+        F.max(F.struct(F.col("got").cast("double").alias("most"), *leaf)).alias("fullest"),
+    )
+    chosen = nodes.where("abs(missing) >= 1").select("missing", F.when(F.col("missing") > 0, F.col("emptiest")).otherwise(F.col("fullest")).alias("leaf")).select("missing", "leaf.*")
+    goals = chosen.withColumn("budget", F.least("room", F.greatest(F.col("got") + F.col("missing"), F.lit(0.0))))
+    changed = nearest_ends(counts, goals, names).select(*names, F.struct("whole", "_end", "got").alias("new"))
+    newest = {name: F.coalesce(F.col("new")[name], F.col(name)) for name in ("whole", "_end", "got")}
+    return saved(counts.sparkSession, plan.join(changed, names, "left").withColumns(newest).drop("new"), "mix_plan")
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Sequence[Column],
@@ -79,8 +123,8 @@ def mix_sources(
     all tokens.  Returns the rows chosen with two more columns: ``tokens`` and
     ``epochs`` (how many times the document is to be used).
 
-    A leaf takes documents in the order of a seeded hash of doc_id for as long as they fit its
-    budget; rows that share an id stand or fall together.  A null level is the
+    A leaf takes documents in the order of a seeded hash of doc_id, the one that crosses its
+    budget only if that comes closer to it; rows that share an id stand or fall together.  A null level is the
     node ``none``, a null text has no tokens and is never chosen.  Columns of
     ``docs`` named tokens or epochs are replaced.
     """
@@ -95,18 +139,10 @@ def mix_sources(
     leaves = saved(spark, counts.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("texts")), "mix_leaves")
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
     budgets = leaf_budgets(leaves, names, weights, total * share, most_epochs)
-    # Whole epochs first; the rest of the budget is a prefix of the seeded order.
-    whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
-    goals = saved(spark, budgets.select(*names, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest"), F.ceil(F.col("texts") * F.lit(RANGES_PER_MILLION / 1e6)).alias("ranges")), "mix_goals")
-
-    # Find where each prefix ends: first the range of the order, then the document within it.
-    ranged = counts.join(goals, names).withColumn("range", F.floor(F.col("_draw") * F.col("ranges") / F.lit(1 << 40)))
-    ranges = ranged.groupBy(*names, "range", "rest").agg(F.sum("tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy(*names).orderBy("range")) - F.col("tokens")
-    last = ranges.withColumn("before", before).where("before <= rest and before + tokens > rest").select(*names, "range", "before")
-    within = ranged.join(last, [*names, "range"]).groupBy(*names, "range", "before", "rest", "_draw").agg(F.sum("tokens").alias("tokens"))
-    used = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names, "range").orderBy("_draw"))
-    ends = within.withColumn("used", used).where("used > rest").groupBy(*names).agg(F.min("_draw").alias("_end"))
-    plan = saved(spark, goals.join(ends, names, "left").select(*names, "whole", F.coalesce("_end", F.lit(1 << 40)).alias("_end")), "mix_plan")
+    goals = saved(spark, budgets.withColumn("room", F.col("tokens") * F.lit(float(most_epochs))), "mix_budgets")
+    plan = saved(spark, goals.join(nearest_ends(counts, goals, names), names), "mix_plan")
+    for depth in reversed(range(len(names))):
+        plan = hand_over(counts, plan, names, depth)
+    plan = plan.select(*names, "whole", "_end")
     epochs = F.col("whole") + F.when(F.col("_draw") < F.col("_end"), 1).otherwise(0)
     return marked.where("tokens > 0").join(plan, names).withColumn("epochs", epochs.cast("int")).where("epochs > 0").drop(*names, "_draw", "whole", "_end")
