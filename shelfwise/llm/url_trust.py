@@ -68,9 +68,10 @@ def rule_verdicts(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(source, target) hosts of all links with a full address in ``pages`` (url, html)."""
-    targets = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?([a-z]+://[^"'\s>]+)"""), 1))
-    return pages.select(host_of("url").alias("source"), targets.alias("link")).select("source", host_of("link").alias("target"))
+    """(source, target) hosts of all links in ``pages`` (url, html) that name a host, also those that start with ``//``."""
+    targets = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""), 1))
+    full = F.when(F.startswith("link", F.lit("//")), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
+    return pages.select(host_of("url").alias("source"), targets.alias("link")).select("source", host_of(full).alias("target"))
 
 
 def shares(seeds: DataFrame) -> DataFrame:
