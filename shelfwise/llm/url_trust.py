@@ -80,14 +80,15 @@ def shares(seeds: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))  # two rows
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85, rounds_per_save: int = 4) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, damping: float = 0.85, rounds_per_save: int = 4) -> DataFrame:
     """Trust and distrust per host.
 
     ``links`` has source and target hosts, ``seeds`` has kind (trust or
     distrust), host and weight.  Links are counted, links within a host and
     nulls ignored.  Each round passes ``damping`` of a host's rank on along its
     links, by their share of all its links, and gives the rest to the seeds.
-    Returns kind, host, rank for every host that anything reaches.
+    Rounds go on until all ranks together (at most 1 for each kind) change by less than
+    ``tolerance`` and no further host is reached.  Returns kind, host, rank for every host that anything reaches.
     """
     spark = links.sparkSession
     counted = links.where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("n"))
@@ -97,14 +98,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
     totals = both.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     edges = saved(spark, both.join(totals, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("total")).alias("share")), "host_links")
     start = saved(spark, shares(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("weight"))), "trust_seeds")
-    ranks = start
-    for done in range(1, rounds + 1):
-        passed = ranks.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        restart = start.withColumn("rank", F.col("rank") * (1 - damping))
-        ranks = passed.unionAll(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % rounds_per_save == 0 or done == rounds:
-            ranks = saved(spark, ranks, "host_ranks")
-    return ranks
+    restart = start.withColumn("rank", F.col("rank") * (1 - damping))
+    # From here ranks only grow, so their sum shows how much they change.
+    ranks, reached, total = restart, -1, 0.0
+    while True:
+        for _ in range(rounds_per_save):
+            passed = ranks.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+            ranks = passed.unionAll(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = saved(spark, ranks, "host_ranks")
+        hosts, ranked = ranks.agg(F.count("*"), F.coalesce(F.sum("rank"), F.lit(0.0))).first()
+        if hosts == reached and ranked - total < tolerance:
+            return ranks
+        reached, total = hosts, ranked
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: DataFrame, most_distrust: float = 1.0) -> DataFrame:
