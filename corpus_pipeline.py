@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.decontaminate import find_contained_items
+from shelfwise.llm.decontaminate import without_items
 from shelfwise.llm.jaccard_join import similar_documents
 from shelfwise.llm.quality import score_quality, train_quality_model
 from shelfwise.llm.queries import mixed_documents, table
@@ -36,8 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_contained_items(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without_items(docs, table(spark, tables_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
