@@ -24,6 +24,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.saved import saved
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -88,6 +90,7 @@ def failure_patterns(docs: DataFrame, labels: DataFrame, failures: Mapping[str,
     copies = per_id.groupBy(F.col("doc_id").isNull().alias("nameless"), "digest", "part", "pattern", "good", "toxic").agg(
         F.sum("n").alias("n"), F.min(F.struct("doc_id", "n")).alias("first")
     )
+    copies = saved(docs.sparkSession, copies, "filter_failures")
     firsts = copies.where("not nameless").groupBy("digest").agg(F.min("first.doc_id").alias("least"))
     kept = F.when(F.col("nameless"), F.col("n")).when(F.col("first.doc_id") == F.col("least"), F.col("first.n")).otherwise(0)
     split = F.explode(F.array(F.struct(F.col("pattern"), kept.alias("n")), F.struct((F.col("pattern") + repeat).alias("pattern"), (F.col("n") - kept).alias("n"))))
