@@ -89,6 +89,15 @@ def listing_brand_weights(src: Sources, rules: Sequence[tuple[str, str]]) -> Dat
     )
 
 
+def distinct_listing_brands(src: Sources, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(listing_id, catalog_brand)``: each brand of a listing once, NULL if a product has none.
+
+    For figures that count a sale once per brand, however many catalog rows lead to it.
+    """
+    brands = product_brands(src, rules).select("product_id", "catalog_brand")
+    return src.listings.select("listing_id", "product_id").join(brands, "product_id", "left").select("listing_id", "catalog_brand").distinct()
+
+
 def master_brand_weights(src: Sources, rules: Sequence[tuple[str, str]], keep_unbranded: bool = True) -> DataFrame:
     """``(master_id, catalog_brand, weight)`` over every product of an item family.
 

@@ -61,7 +61,7 @@ def forecast_version_as_of(src: Sources, day: dt.date) -> DataFrame:
     ).select(*FORECAST_COLUMNS)
 
 
-def _is_monday(c: Column) -> Column:
+def is_monday(c: Column) -> Column:
     return F.dayofweek(c) == F.lit(2)
 
 
@@ -72,7 +72,7 @@ def spread_weekly_to_daily(resolved: DataFrame, start: dt.date, end: dt.date) ->
     ``(master_id, marketplace_id, day)`` with the summed ``daily_units``.
     """
     rows = resolved.where(
-        _is_monday(F.col("week_start"))
+        is_monday(F.col("week_start"))
         & (F.col("week_start") >= lit_date(start))
         & (F.col("week_start") < lit_date(end))
     )
@@ -103,7 +103,7 @@ def horizon_units_by_item(
     Sunday that opens a week outside the horizon.  ``align="calendar"``
     weights every Monday-keyed week by its true overlap with the horizon.
     """
-    monday = _is_monday(F.col("week_start"))
+    monday = is_monday(F.col("week_start"))
     if align == "calendar":
         rows = resolved.where(
             monday & (F.col("week_start") > lit_date(start - 7 * DAY)) & (F.col("week_start") < lit_date(end))
@@ -151,7 +151,7 @@ def demand_forecast_horizon(
 def forecast_brands(src: Sources, resolved: DataFrame, rules, start: dt.date, end: dt.date) -> DataFrame:
     """Brands with any spread forecast day in the horizon (NULL for unbranded families)."""
     items = resolved.where(
-        _is_monday(F.col("week_start")) & (F.col("week_start") >= lit_date(start)) & (F.col("week_start") < lit_date(end))
+        is_monday(F.col("week_start")) & (F.col("week_start") >= lit_date(start)) & (F.col("week_start") < lit_date(end))
     ).select("master_id").distinct()
     brands = master_brand_weights(src, rules).select("master_id", "catalog_brand")
     return items.join(brands, "master_id", "left").select("catalog_brand").distinct()

@@ -12,14 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import lit_date
 from shelfwise.operators.catalog import master_brand_weights
+from shelfwise.operators.forecast import is_monday
 from shelfwise.sources.tables import Sources
 
 MONEY_SUM = "decimal(28,2)"
+#: Demand counts as above stock if it is by more than this; smaller differences come from rounding.
+SHORT_BY = 0.000001
 
 
 def latest_snapshot_date(inventory: DataFrame, as_of: dt.date, regions: Sequence[str]) -> DataFrame:
@@ -150,3 +153,31 @@ def idle_stock_items(owned_snapshot: DataFrame, item_forecast: DataFrame, last_s
         .join(last_sales, "master_id", "left")
         .where(F.col("last_sale_date").isNull() | (F.col("last_sale_date") < lit_date(quiet_since)))
     )
+
+
+def projected_stockouts(owned_snapshot: DataFrame, resolved: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The day on which each item family's forecast demand first exceeds its stock, and the units short by the end.
+
+    Demand is that of the Monday-keyed forecast weeks starting in ``[start, end)``,
+    a seventh per day.  Running totals are kept per week, and the day is
+    found within the week that crosses the stock.  Negative demand lowers the
+    total but leaves an earlier day standing.  Items without stock run out on their
+    first day of demand; items without forecast are left out.
+    """
+    weeks = (
+        resolved.where(is_monday(F.col("week_start")) & (F.col("week_start") >= lit_date(start)) & (F.col("week_start") < lit_date(end)))
+        .groupBy("master_id", "week_start")
+        .agg(F.sum(F.col("weekly_units").cast("double")).alias("units"))
+    )
+    stock = owned_snapshot.groupBy("master_id").agg(F.sum("quantity").alias("stock_units"))
+    earlier = Window.partitionBy("master_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("units").over(earlier), F.lit(0.0))
+    running = weeks.join(stock, "master_id", "left").withColumn("stock_units", F.coalesce("stock_units", F.lit(0))).withColumn("before", before)
+    over = lambda day: F.col("before") + F.col("units") * day / 7 > F.col("stock_units") + SHORT_BY
+    first_day = F.get(F.filter(F.sequence(F.lit(1), F.lit(7)), over), F.lit(0))
+    return (
+        running.withColumn("runs_out", F.date_add("week_start", first_day - 1))
+        .groupBy("master_id")
+        .agg(F.max("stock_units").alias("stock_units"), F.sum("units").alias("fcst_units"), F.min("runs_out").alias("stockout_date"))
+        .withColumn("units_short", F.greatest(F.col("fcst_units") - F.col("stock_units"), F.lit(0.0)))
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import lit_date, local_date
+from shelfwise.functions.numbers import safe_ratio
 from shelfwise.sources.tables import Sources
 
 SUM_MONEY = "decimal(28,2)"
@@ -91,32 +92,25 @@ def enrich_order_lines(src: Sources, zone: str) -> DataFrame:
     )
 
 
-def daily_order_status_from(
-    src: Sources,
-    orders: DataFrame,
-    items: DataFrame,
-    start: dt.date,
-    channel: str,
-    zone: str,
-    excluded: Sequence[str],
-) -> DataFrame:
-    """Quantity, price, discount and gross revenue per local day, brand and status.
+def channel_orders_since(src: Sources, orders: DataFrame, start: dt.date, channel: str, zone: str) -> DataFrame:
+    """Orders of one sales channel with their local date, on or after ``start``.
 
-    Filters: one sales channel, local purchase date on or after ``start``,
-    vendor known and not excluded, partner NULL or not excluded.  A raw UTC
-    bound one day before ``start`` lets the scan skip old orders; the exact
-    test on the local date follows.
+    A raw UTC bound one day before ``start`` lets the scan skip old orders; the
+    exact test on the local date follows.
     """
     wanted = src.codes("sales_channel").where(F.col("code_name") == F.lit(channel))
-    orders = (
+    return (
         orders.where(F.col("purchase_date") >= F.lit(start - dt.timedelta(days=1)).cast("timestamp_ntz"))
         .join(wanted.select(F.col("code_id").alias("sales_channel_id")), "sales_channel_id", "left_semi")
         .withColumn("order_date_pst", local_date(F.col("purchase_date"), zone))
         .where(F.col("order_date_pst") >= lit_date(start))
     )
-    lines = order_lines(src, orders, items, how="inner")
+
+
+def status_report(branded: DataFrame, quantity: Column, price: Column, discount: Column, excluded: Sequence[str]) -> DataFrame:
+    """Sums per local day, brand and status of rows whose vendor is known and whose brands aren't excluded."""
     excluded = list(excluded)
-    kept = lines.where(
+    kept = branded.where(
         F.col("vendor").isNotNull()
         & ~F.col("vendor").isin(excluded)
         & (F.col("partner").isNull() | ~F.col("partner").isin(excluded))
@@ -124,15 +118,45 @@ def daily_order_status_from(
     report = kept.groupBy(
         "order_date_pst", F.coalesce(F.col("partner"), F.col("vendor")).alias("partner_brand"), "status"
     ).agg(
-        F.sum(restored_quantity()).cast("bigint").alias("tot_quantity"),
-        F.sum(restored_price()).cast(SUM_MONEY).alias("tot_item_price"),
-        F.sum(restored_discount()).cast(SUM_MONEY).alias("tot_promo_discount"),
+        F.sum(quantity).cast("bigint").alias("tot_quantity"),
+        F.sum(price).cast(SUM_MONEY).alias("tot_item_price"),
+        F.sum(discount).cast(SUM_MONEY).alias("tot_promo_discount"),
     )
     return report.withColumn(
         "total_gross_revenue", (F.col("tot_item_price") + F.col("tot_promo_discount")).cast("decimal(29,2)")
     )
 
 
+def sums_by_seller_listing(lines: DataFrame, *keys: str | Column) -> DataFrame:
+    """Restored values summed per seller listing and ``keys``, before any brand is looked up.
+
+    One seller listing can hold a large share of all lines; summed first, it
+    reaches the look-up as a few rows.
+    """
+    return lines.groupBy("seller_listing_id", *keys).agg(
+        F.sum(restored_quantity()).alias("qty"), F.sum(restored_price()).alias("price"), F.sum(restored_discount()).alias("discount")
+    )
+
+
+def daily_order_status(src: Sources, start: dt.date, channel: str, zone: str, excluded: Sequence[str]) -> DataFrame:
+    """Quantity, price, discount and gross revenue per local day, brand and status of one sales channel."""
+    orders = channel_orders_since(src, src.channel_orders, start, channel, zone).withColumnRenamed("id", "order_id")
+    lines = orders.select("order_id", "order_date_pst", "order_status_id").join(src.order_items, "order_id")
+    sums = sums_by_seller_listing(lines, "order_date_pst", "order_status_id")
+    branded = sums.join(seller_listing_brands(src), "seller_listing_id", "left").join(
+        src.code_names("order_status", "order_status_id", "status"), "order_status_id", "left"
+    )
+    return status_report(branded, F.col("qty"), F.col("price"), F.col("discount"), excluded)
+
+
+def streamed_order_status(
+    src: Sources, orders: DataFrame, items: DataFrame, start: dt.date, channel: str, zone: str, excluded: Sequence[str]
+) -> DataFrame:
+    """The same report in one aggregation step, which is all that a stream of items allows."""
+    lines = order_lines(src, channel_orders_since(src, orders, start, channel, zone), items, how="inner")
+    return status_report(lines, restored_quantity(), restored_price(), restored_discount(), excluded)
+
+
 def order_report_sort(df: DataFrame) -> DataFrame:
     return df.orderBy(F.asc_nulls_last("partner_brand"), F.asc_nulls_last("order_date_pst"), F.asc_nulls_last("status"))
 
@@ -144,18 +168,22 @@ def order_items_on(items: DataFrame, day: dt.date) -> DataFrame:
     return items.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
 
 
-def cancellation_rate_by_brand(lines: DataFrame, cancelled_status: str) -> DataFrame:
+def cancellation_rate_by_brand(src: Sources, zone: str, cancelled_status: str) -> DataFrame:
     """Share of ordered units cancelled, per brand and local purchase month."""
-    items = lines.where(F.col("order_item_id").isNotNull())
-    cancelled = F.when(F.col("status") == F.lit(cancelled_status), F.col("qty")).otherwise(F.lit(0))
-    out = items.groupBy("partner_brand", F.trunc("order_date_pst", "month").alias("month")).agg(
-        F.sum("qty").cast("bigint").alias("total_units"),
-        F.sum(cancelled).cast("bigint").alias("cancelled_units"),
+    orders = src.channel_orders.select(
+        F.col("id").alias("order_id"), F.trunc(local_date(F.col("purchase_date"), zone), "month").alias("month"), "order_status_id"
+    )
+    lines = orders.join(src.order_items.where(F.col("order_item_id").isNotNull()), "order_id")
+    branded = (
+        sums_by_seller_listing(lines, "month", "order_status_id")
+        .join(seller_listing_brands(src), "seller_listing_id", "left")
+        .join(src.code_names("order_status", "order_status_id", "status"), "order_status_id", "left")
     )
-    return out.withColumn(
-        "cancel_rate",
-        F.when(F.col("total_units") != 0, F.col("cancelled_units").cast("double") / F.col("total_units").cast("double")),
+    cancelled = F.when(F.col("status") == F.lit(cancelled_status), F.col("qty")).otherwise(F.lit(0))
+    out = branded.groupBy(F.coalesce(F.col("partner"), F.col("vendor")).alias("partner_brand"), "month").agg(
+        F.sum("qty").cast("bigint").alias("total_units"), F.sum(cancelled).cast("bigint").alias("cancelled_units")
     )
+    return out.withColumn("cancel_rate", safe_ratio(F.col("cancelled_units"), F.col("total_units")))
 
 
 def order_values(src: Sources) -> DataFrame:

@@ -125,13 +125,10 @@ def order_integrity_check(src: Sources) -> DataFrame:
             _count_where(F.col("_has_chid").isNull()).alias("order_unknown_channel"),
         )
     )
-    # One pass over distinct item rows answers both version and repeat rules.
-    distinct_rows = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("copies"))
-    repeats = distinct_rows.agg(F.sum(F.col("copies") - 1).cast("bigint").alias("item_exact_repeat"))
-    versioned = (
-        distinct_rows.groupBy("order_item_id")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .agg(_count_where(F.col("versions") > 1).alias("item_versioned"))
+    # The distinct rows of a line are its versions; the others are exact repeats.
+    lines = items.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(F.struct(*items.columns)).alias("versions"))
+    versions = lines.agg(
+        _count_where(F.col("versions") > 1).alias("item_versioned"), F.sum(F.col("copies") - F.col("versions")).cast("bigint").alias("item_exact_repeat")
     )
-    counts = item_rows.crossJoin(order_rows).crossJoin(repeats).crossJoin(versioned)
+    counts = item_rows.crossJoin(order_rows).crossJoin(versions)
     return _unpivot(counts, ORDER_RULES)

@@ -61,6 +61,14 @@ def idle_stock_items(spark: SparkSession, tables_dir: str, config: ReportConfig
     return inventory.idle_stock_items(*owned_and_forecast(src, config), inventory.last_sale_dates(src, config.as_of), quiet_since)
 
 
+def projected_stockouts(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """The day each item family's owned stock runs out under the current item forecast."""
+    src, cal = load(spark, tables_dir), calendar(config)
+    snapshot = inventory.latest_snapshot(src.inventory_snapshots, config.as_of, config.inventory_regions)
+    owned = inventory.owned_stock(src, snapshot, config.inventory_regions, config.not_owned_pattern, config.on_order_pattern)
+    return inventory.projected_stockouts(owned, resolved(src, config), cal.horizon_start, cal.horizon_end)
+
+
 def stockout_risk_items(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Item families covering fewer than four forecast weeks, ranked by cover (1 = most at risk)."""
     cover = item_weeks_of_supply(spark, tables_dir, config)

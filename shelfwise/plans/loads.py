@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
+from shelfwise.operators.revisions import SALES_KEY, sales_failed_rule, sales_version_order
 from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.sinks import merge_distinct, merge_latest, read_written, replace_partitions, run_dir
 from shelfwise.sources.tables import read_table
 
-SALES_KEY = ["listing_id", "order_date", "country_code"]
 SALES_COLUMNS = [f.name for f in SCHEMAS["listing_sales"].fields]
 ITEM_COLUMNS = [f.name for f in SCHEMAS["order_items"].fields]
 INVENTORY_COLUMNS = [f.name for f in SCHEMAS["inventory_snapshots"].fields]
@@ -32,21 +32,6 @@ INVENTORY_COLUMNS = [f.name for f in SCHEMAS["inventory_snapshots"].fields]
 ITEM_RANGE = 10_000_000
 
 
-def sales_failed_rule() -> Column:
-    """Name of the first validation rule a sales row breaks, NULL when valid."""
-    country_ok = F.coalesce(F.col("country_code").rlike(r"^[A-Z]{2}\z"), F.lit(False))
-    return (
-        F.when(~country_ok, F.lit("country_code_not_two_upper_letters"))
-        .when(F.col("quantity").isNull(), F.lit("quantity_null"))
-        .when(F.col("converted_revenue").isNull(), F.lit("revenue_null"))
-    )
-
-
-def sales_version_order() -> list[Column]:
-    """Latest load wins; ties go to the larger revenue, then the larger quantity."""
-    return [F.col("loaded_at"), F.col("converted_revenue"), F.col("quantity")]
-
-
 def merge_sales(spark: SparkSession, raw: DataFrame, out: str) -> None:
     """Validate ``raw`` sales and merge them into the tables under ``out``."""
     checked = raw.withColumn("failed_rule", sales_failed_rule())

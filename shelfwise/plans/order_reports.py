@@ -16,10 +16,8 @@ def enrich_order_lines(spark: SparkSession, tables_dir: str, config: ReportConfi
 
 def daily_order_status(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Quantity, price, discount and gross revenue by local day, brand and status for one channel."""
-    src = load(spark, tables_dir)
-    report = orders.daily_order_status_from(
-        src, src.channel_orders, src.order_items, config.order_start, config.order_channel, config.order_zone,
-        config.excluded_brands,
+    report = orders.daily_order_status(
+        load(spark, tables_dir), config.order_start, config.order_channel, config.order_zone, config.excluded_brands
     )
     return orders.order_report_sort(report)
 
@@ -31,8 +29,7 @@ def order_items_on(spark: SparkSession, tables_dir: str, config: ReportConfig =
 
 def cancellation_rate_by_brand(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Share of ordered units cancelled per brand and local purchase month."""
-    lines = orders.enrich_order_lines(load(spark, tables_dir), config.order_zone)
-    return orders.cancellation_rate_by_brand(lines, config.cancelled_status)
+    return orders.cancellation_rate_by_brand(load(spark, tables_dir), config.order_zone, config.cancelled_status)
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.operators import analytics, plan, sales
 from shelfwise.plans.common import calendar, load
+from shelfwise.sources.sinks import replace_table, run_dir
 from shelfwise.sources.tables import Sources
 
 
@@ -82,12 +83,9 @@ def plan_vs_actual_monthly(
 
 
 def load_monthly_plan(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None) -> DataFrame:
-    """Normalised plan table; unreadable month labels also go to a quarantine table."""
-    from shelfwise.sources.sinks import run_dir
-
+    """Normalised plan table; unreadable month labels also go to a quarantine table.  A later run replaces both."""
     out = output or run_dir(spark, "load_monthly_plan")
     rows = normalized_plan(load(spark, tables_dir), config)
-    rows.write.mode("errorifexists").parquet(f"{out}/plan")
     quarantine = rows.where(F.col("month_start").isNull()).withColumn("failed_rule", F.lit("unreadable_month"))
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.schema(rows.schema).parquet(f"{out}/plan")
+    replace_table(spark, quarantine, f"{out}/quarantine")
+    return replace_table(spark, rows, f"{out}/plan")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.functions.dates import DAY, lit_date, period_bounds
-from shelfwise.operators import analytics, catalog, metrics, sales
+from shelfwise.operators import analytics, catalog, metrics, revisions, sales
 from shelfwise.plans.common import calendar, load
+from shelfwise.sources.sinks import replace_table, run_dir
 from shelfwise.sources.tables import Sources
 
 
@@ -116,13 +117,15 @@ def smoothed_weekly_demand(spark: SparkSession, tables_dir: str, config: ReportC
 
 
 def listing_brands(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None) -> DataFrame:
-    """Every listing with its canonical brand, multiplicity kept; written as a dimension table."""
-    from shelfwise.sources.sinks import run_dir
-
+    """Every listing with its canonical brand, multiplicity kept; written as a dimension table that later runs replace."""
     out = output or run_dir(spark, "listing_brands")
     rows = catalog.listing_brands(load(spark, tables_dir), config.brand_rules)
-    rows.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("listing_id", F.col("catalog_brand"))
+    return replace_table(spark, rows, out)
+
+
+def weekly_sales_revisions(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """How far each brand's weekly sales moved after the scorecard first reported them."""
+    return revisions.weekly_sales_revisions(load(spark, tables_dir), config.countries, config.brand_rules)
 
 
 def reporting_calendar(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

@@ -8,16 +8,14 @@ from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.functions.dates import DAY
 from shelfwise.operators import catalog, sell_through as st
 from shelfwise.plans.common import calendar, load
+from shelfwise.sources.sinks import replace_table, run_dir
 
 
 def active_listing_catalog(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None) -> DataFrame:
-    """The 15-column catalog dimension of active, priced listings, written as a table."""
-    from shelfwise.sources.sinks import run_dir
-
+    """The 15-column catalog dimension of active, priced listings, written as a table that later runs replace."""
     out = output or run_dir(spark, "active_listing_catalog")
     rows = catalog.active_listing_catalog(load(spark, tables_dir), config.marketplace_label)
-    rows.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return replace_table(spark, rows, out)
 
 
 def sell_through_since(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:

@@ -77,9 +77,36 @@ def replace_safely(spark: SparkSession, rows: DataFrame, path: str, partition_co
     rows.write.parquet(pending)
     write_partitions(spark.read.schema(rows.schema).parquet(pending), path, [partition_col])
     made, fs = _path(spark, pending)
+    # A deletion that is cut short must not leave a folder that still looks complete.
+    fs.create(_path(spark, f"{pending}/_APPLIED")[0]).close()
+    fs.delete(_path(spark, f"{pending}/_SUCCESS")[0], False)
     fs.delete(made, True)
 
 
+def table_versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """Numbers of all versions of the table at ``path``, and of the complete ones."""
+    folder, fs = _path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    every = sorted(int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit())
+    return every, [k for k in every if fs.exists(_path(spark, f"{path}/v{k}/_SUCCESS")[0])]
+
+
+def replace_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the next version of the table at ``path``, and return the table.
+
+    The version before stays in force until the new one is complete, so a
+    stop at any point loses nothing and readers never see half a table.
+    """
+    every, _ = table_versions(spark, path)
+    rows.write.mode("errorifexists").parquet(f"{path}/v{max(every, default=0) + 1}")
+    return latest_table(spark, path, rows.schema)
+
+
+def latest_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete version that ``replace_table`` wrote to ``path``."""
+    return spark.read.schema(schema).parquet(f"{path}/v{table_versions(spark, path)[1][-1]}")
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     # Rebalancing on the partition columns lets adaptive execution split a

@@ -15,17 +15,20 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.operators import orders as order_ops
-from shelfwise.operators.catalog import listing_brand_weights
+from shelfwise.operators.catalog import distinct_listing_brands, listing_brand_weights
 from shelfwise.operators.sales import REVENUE, weighted
 from shelfwise.plans.loads import SALES_COLUMNS, merge_sales
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.sources.sinks import merge_latest, read_written, run_dir
+from shelfwise.sources.sinks import merge_latest, read_written, replace_partitions, run_dir
 from shelfwise.sources.tables import Sources, table_path
 
-
+#: The current sales with the date they are stored by, and sales per brand and day.
+SALES_TABLE = StructType([*SCHEMAS["listing_sales"].fields, StructField("sale_date", DateType())])
+BRAND_DAYS = StructType([StructField("catalog_brand", StringType()), StructField("order_day", DateType()), StructField("revenue", DecimalType(28, 2)), StructField("units", LongType()), StructField("sales", LongType())])
 #: Files that one micro-batch takes at most; each batch costs a merge, so large feeds want large batches.
 FILES_PER_BATCH = 1000
 
@@ -90,6 +93,42 @@ def stream_current_sales(
     return read_written(spark, f"{out}/sales", SCHEMAS["listing_sales"]).select(*SALES_COLUMNS)
 
 
+def merge_brand_days(spark: SparkSession, src: Sources, batch: DataFrame, out: str, config: ReportConfig) -> None:
+    """Merge a batch into the current sales under ``out`` and work out again the brand-days that it touches.
+
+    A day is always computed from the current version of all its sales, so a restated sale takes its
+    old figures with it, and replaying or reordering batches changes nothing.
+    """
+    merge_sales(spark, batch, out)
+    touched = batch.select(F.to_date("order_date").alias("sale_date")).distinct()
+    current = read_written(spark, f"{out}/sales", SALES_TABLE).where(F.col("country_code").isin(list(config.countries)))
+    per_listing = (
+        current.join(touched, "sale_date", "left_semi")
+        .groupBy("listing_id", F.col("sale_date").alias("order_day"))
+        .agg(F.sum("converted_revenue").alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("sales"))
+    )
+    days = (
+        per_listing.join(distinct_listing_brands(src, config.brand_rules), "listing_id", "left")
+        .groupBy("catalog_brand", "order_day")
+        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+    )
+    replace_partitions(spark, days, f"{out}/brand_days", "order_day")
+
+
+def maintain_brand_day_sales(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Current sales per brand and day, each sale counted once per brand, kept up to date while rows and restatements arrive."""
+    out = output or run_dir(spark, "maintain_brand_day_sales")
+    src = Sources.load(spark, tables_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_brand_days(spark, src, batch, out, config)
+
+    run_to_end(stream_table(spark, tables_dir, "listing_sales", files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    return read_written(spark, f"{out}/brand_days", BRAND_DAYS).select(*BRAND_DAYS.names)
+
+
 def stream_order_status_daily(
     spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -97,7 +136,7 @@ def stream_order_status_daily(
     out = output or run_dir(spark, "stream_order_status_daily")
     src = Sources.load(spark, tables_dir)
     items = stream_table(spark, tables_dir, "order_items", files_per_batch)
-    report = order_ops.daily_order_status_from(
+    report = order_ops.streamed_order_status(
         src, src.channel_orders, items, config.order_start, config.order_channel, config.order_zone, config.excluded_brands
     )
     keys = ["order_date_pst", "partner_brand", "status"]

@@ -8,8 +8,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from frames import frame
+from frames import codes, frame
 from shelfwise.plans.loads import ingest_listing_sales, load_inventory, merge_order_items, merge_sales
+from shelfwise.plans.plan_reports import load_monthly_plan
 from shelfwise.streaming import streams
 
 
@@ -154,3 +155,59 @@ def test_all_bad_sales_give_an_empty_table(spark, scratch):
     tables = os.path.join(scratch, "raw")
     write_batches(spark, tables, "listing_sales", [[sale("L1", 1, "us", 1, 1, 1)]])
     assert ingest_listing_sales(spark, tables, output=os.path.join(scratch, "out")).count() == 0
+
+
+def test_merge_ignores_a_pending_write_whose_deletion_was_stopped(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    lines = [item(k, "2026-03-01 09:00:00", 1, 1) for k in range(40)]
+    merge_order_items(spark, frame(spark, "order_items", lines), path, lines_per_range=10)
+    # Stop after the merged rows are in place, with some files of the pending folder gone.
+    held = spark.read.parquet(path)
+    pending = f"{path}_pending/stopped"
+    held.repartition(4).write.parquet(pending)
+    open(f"{pending}/_APPLIED", "w").close()
+    os.remove(os.path.join(pending, next(f for f in os.listdir(pending) if f.endswith(".parquet"))))
+    merge_order_items(spark, frame(spark, "order_items", [item(99, "2026-03-02 09:00:00", 1, 1)]), path, lines_per_range=10)
+    assert spark.read.parquet(path).count() == 41
+
+
+def test_a_finished_merge_leaves_no_complete_pending_write(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    for day in (1, 2):
+        merge_order_items(spark, frame(spark, "order_items", [item(1, f"2026-03-0{day} 09:00:00", day, 1)]), path)
+    assert os.listdir(f"{path}_pending") == []
+
+
+def test_current_sales_stream_restarts_without_loss(spark, scratch):
+    tables, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    write_batches(spark, tables, "listing_sales", [SALES[:1]])
+    assert streams.stream_current_sales(spark, tables, output=out).count() == 1
+    write_batches(spark, tables, "listing_sales", [SALES[1:]])
+    got = {r["listing_id"]: float(r["converted_revenue"]) for r in streams.stream_current_sales(spark, tables, output=out).collect()}
+    assert got == {"L1": 12.0, "L4": -3.0}
+
+
+def test_order_status_stream_restarts_without_double_counting(spark, scratch):
+    tables, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    small = {
+        "channel_orders": [{"id": 1, "purchase_date": "2026-03-02 12:00:00", "sales_channel_id": 1, "order_status_id": 1}],
+        "code_lists": codes("sales_channel", (1, "Shopwave.us")) + codes("order_status", (1, "Shipped")) + codes("vendor", (5, "Vendor A")),
+        "seller_listings": [{"id": 1, "catalog_listing_id": "L1", "vendor_id": 5}], "listings": [], "products": [], "listing_prices": [],
+    }
+    for name, rows_of in small.items():
+        frame(spark, name, rows_of).write.parquet(os.path.join(tables, name))
+    write_batches(spark, tables, "order_items", [[item(1, "2026-03-02 13:00:00", 2, 10)]])
+    first = streams.stream_order_status_daily(spark, tables, output=out).collect()
+    write_batches(spark, tables, "order_items", [[item(2, "2026-03-02 14:00:00", 3, 5)]])
+    second = streams.stream_order_status_daily(spark, tables, output=out).collect()
+    assert [r["tot_quantity"] for r in first] == [2] and [r["tot_quantity"] for r in second] == [5]
+
+
+def test_a_later_run_replaces_the_table(spark, scratch):
+    tables, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    plan = lambda units: [{"plan_version": "finance", "partner": "A", "month": "2026-01", "units": units}]
+    write_batches(spark, tables, "monthly_plan", [plan(1)])
+    load_monthly_plan(spark, tables, output=out)
+    os.makedirs(f"{out}/plan/v2")  # a version that was stopped before it was complete
+    write_batches(spark, tables, "monthly_plan", [plan(2)])
+    assert sorted(int(r["units"]) for r in load_monthly_plan(spark, tables, output=out).collect()) == [1, 2]

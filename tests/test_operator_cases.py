@@ -167,7 +167,7 @@ def test_restored_order_values(spark):
         seller_listings=[{"id": 1, "catalog_listing_id": "LA", "asin_id": 1, "vendor_id": 5}],
         code_lists=codes("sales_channel", (1, "Shopwave.us")) + codes("vendor", (5, "Vendor Five")) + codes("order_status", (1, "Shipped")),
     )
-    report = orders.daily_order_status_from(src, src.channel_orders, src.order_items, dt.date(2026, 1, 1), "Shopwave.us",
+    report = orders.daily_order_status(src, dt.date(2026, 1, 1), "Shopwave.us",
                                             "America/Los_Angeles", ["Xylo Audio"]).collect()
     assert len(report) == 1
     r = report[0]
@@ -187,7 +187,7 @@ def test_vendor_filter_drops_unknown_vendor_and_keeps_null_partner(spark):
         listings=CATALOG["listings"], products=CATALOG["products"],
         code_lists=codes("sales_channel", (1, "Shopwave.us")) + codes("vendor", (5, "Vendor Five")) + codes("partner", (7, "Partner Seven")),
     )
-    report = orders.daily_order_status_from(src, src.channel_orders, src.order_items, dt.date(2026, 1, 1), "Shopwave.us",
+    report = orders.daily_order_status(src, dt.date(2026, 1, 1), "Shopwave.us",
                                             "America/Los_Angeles", []).collect()
     assert [r["partner_brand"] for r in report] == ["Vendor Five"]
 
