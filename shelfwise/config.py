@@ -38,6 +38,12 @@ class ReportConfig:
     # Scorecard windows.
     run_rate_weeks: int = 6
     horizon_weeks: int = 13
+    # Weeks of the scorecard start on Sunday, or on Monday.
+    monday_weeks: bool = False
+    # A sale counts once per price, listing and hierarchy row that leads to a brand, or once per brand.
+    count_sales_once: bool = False
+    # Weeks that the scorecard's history covers when no range is given.
+    history_weeks: int = 52
     # Finance plan versions: the main scorecard and the weekly variant.
     plan_version: str = "finance"
     weekly_plan_version: str = "operations"

@@ -102,7 +102,7 @@ def period_bounds(run_date: Column, run_rate_weeks: int = 6, horizon_weeks: int
 class ReportingCalendar:
     """Every period bound of the weekly scorecard for one as-of date.
 
-    ``this_week`` is the Sunday on or before ``as_of``; the last complete week
+    ``this_week`` is the Sunday (with ``monday_weeks`` the Monday) on or before ``as_of``; the last complete week
     starts seven days earlier.  Weekly comparisons go back 364 days (same
     weekday); year-to-date comparisons go back one calendar year.
     """
@@ -110,10 +110,11 @@ class ReportingCalendar:
     as_of: dt.date
     run_rate_weeks: int = 6
     horizon_weeks: int = 13
+    monday_weeks: bool = False
 
     @property
     def this_week(self) -> dt.date:
-        return sunday_on_or_before(self.as_of)
+        return monday_on_or_before(self.as_of) if self.monday_weeks else sunday_on_or_before(self.as_of)
 
     @property
     def last_week(self) -> dt.date:

@@ -1,10 +1,8 @@
-"""Assembly of the weekly brand scorecard.
+"""Assembly of the weekly brand scorecard from its measures.
 
-The brand universe (any brand with sales history, horizon forecast, plan
-rows or owned stock) is left-joined to each metric relation on plain
-equality, so the NULL brand keeps its own row but matches no metric.  A
-total row sums the brand rows and recomputes every ratio from those sums.
-All relations here are brand-sized; the heavy work happened upstream.
+``scorecard_runs`` gives one row per run date and brand.  Here missing measures
+become 0, a total row per run date is added, and rates and ratios are worked out for brands
+and totals alike.  All relations are brand-sized; the heavy work happened upstream.
 """
 
 from __future__ import annotations
@@ -38,70 +36,34 @@ def brand_universe(*brand_frames: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _left(universe: DataFrame, metrics: DataFrame, tag: str, key: str = "catalog_brand") -> DataFrame:
-    """Left join on plain equality (the NULL brand matches nothing), keeping the left key."""
-    k = f"_key_{tag}"
-    renamed = metrics.select(F.col(key).alias(k), *[c for c in metrics.columns if c != key])
-    return universe.join(renamed, F.col("catalog_brand") == F.col(k), "left")
+def combine_brand_metrics(measures: DataFrame, weekly_columns: list[str], weeks: int) -> DataFrame:
+    """The additive measures of every brand, 0 where a brand has none.
 
-
-def combine_brand_metrics(
-    universe: DataFrame,
-    actuals: DataFrame,
-    weekly_columns: list[str],
-    demand: DataFrame,
-    prior_horizon: DataFrame,
-    plan: DataFrame,
-    inventory: DataFrame,
-    weeks: int,
-) -> DataFrame:
-    """All numeric measures per brand of the universe, before the total row.
-
-    Additive measures default to 0; growth rates stay NULL without a prior
-    value, and the prior-horizon rate stays NULL without prior-year weeks.
+    The prior-horizon rate stays NULL without prior-year weeks.
     """
-    j = universe
-    j = _left(j, actuals, "actuals")
-    j = _left(j, demand.select("catalog_brand", "fcst_13w_units_total_im"), "demand")
-    j = _left(j, plan.select(F.col("partner_brand").alias("catalog_brand"), "fcst_13w_units_total_ae"), "plan")
-    j = _left(j, prior_horizon.select("catalog_brand", "units_13w_yoy"), "prior")
-    j = _left(j, inventory.select("catalog_brand", "inv_asof_date", "inv_units", "inv_value_usd"), "stock")
-
-    def z(name: str, cast: str | None = None) -> Column:
-        c = F.coalesce(F.col(name), F.lit(0))
-        return (c.cast(cast) if cast else c).alias(name)
-
-    n = float(weeks)
-    im_total = F.coalesce(F.col("fcst_13w_units_total_im"), F.lit(0.0)).cast("double")
-    ae_total = F.coalesce(F.col("fcst_13w_units_total_ae"), F.lit(0.0)).cast("double")
-    prior_rate = F.col("units_13w_yoy").cast("double") / F.lit(n)
-    stock = F.coalesce(F.col("inv_units"), F.lit(0)).cast("bigint")
-    week_measures = [z(c, "double") for c in weekly_columns if c.startswith("last_6w")] + [
-        z(c, "decimal(28,2)" if c.startswith("rev") else "bigint") for c in weekly_columns if not c.startswith("last_6w")
-    ]
-    return j.select(
+    kinds = {name: "double" if name.startswith("last_6w") else "bigint" if "units" in name else "decimal(28,2)" for name in [*weekly_columns, *LAST_WEEK_COLUMNS, *YTD_COLUMNS]}
+    kinds |= {"fcst_13w_units_total_im": "double", "fcst_13w_units_total_ae": "double"}
+    filled = lambda name, kind, alias: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(alias)
+    return measures.select(
+        "run_date",
         "catalog_brand",
         "last_completed_week_start",
-        *week_measures,
-        z("last_week_rev", "decimal(28,2)"),
-        z("last_week_units", "bigint"),
-        z("last_week_rev_yoy", "decimal(28,2)"),
-        z("last_week_units_yoy", "bigint"),
-        z("ytd_rev", "decimal(28,2)"),
-        z("ytd_units", "bigint"),
-        z("ytd_rev_yoy", "decimal(28,2)"),
-        z("ytd_units_yoy", "bigint"),
-        im_total.alias("fcst_13w_units_total_im"),
-        (im_total / F.lit(n)).alias("fcst_13w_units_run_rate_im"),
-        prior_rate.alias("fcst_13w_units_run_rate_yoy_im"),
-        ae_total.alias("fcst_13w_units_total_ae"),
-        (ae_total / F.lit(n)).alias("fcst_13w_units_run_rate_ae"),
-        prior_rate.alias("fcst_13w_units_run_rate_yoy_ae"),
+        *[filled(name, kind, name) for name, kind in kinds.items()],
+        (F.col("units_13w_yoy").cast("double") / F.lit(float(weeks))).alias("fcst_13w_units_run_rate_yoy_im"),
         "inv_asof_date",
-        stock.alias("inventory_units"),
-        F.coalesce(F.col("inv_value_usd"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("inventory_value_usd"),
-        safe_ratio(stock, im_total / F.lit(n)).alias("wos_weeks_im"),
-        safe_ratio(stock, ae_total / F.lit(n)).alias("wos_weeks_ae"),
+        filled("inv_units", "bigint", "inventory_units"),
+        filled("inv_value_usd", "decimal(28,2)", "inventory_value_usd"),
+    )
+
+
+def with_rates(rows: DataFrame, weeks: int) -> DataFrame:
+    """Add forecast run rates and weeks of supply, of brands and totals alike."""
+    rate = lambda name: F.col(f"fcst_13w_units_total_{name}") / F.lit(float(weeks))
+    return rows.select(
+        "*",
+        *[rate(name).alias(f"fcst_13w_units_run_rate_{name}") for name in ("im", "ae")],
+        F.col("fcst_13w_units_run_rate_yoy_im").alias("fcst_13w_units_run_rate_yoy_ae"),
+        *[safe_ratio(F.col("inventory_units"), rate(name)).alias(f"wos_weeks_{name}") for name in ("im", "ae")],
     )
 
 
@@ -147,40 +109,21 @@ def with_ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def append_total_row(brands: DataFrame, weekly_columns: list[str], label: str, weeks: int) -> DataFrame:
-    """Brand rows plus one total row that exists even when there are no brands.
+def append_total_row(brands: DataFrame, run_dates: list, label: str) -> DataFrame:
+    """Brand rows plus one total row per run date, which exists even when there are no brands.
 
-    The total sums every additive measure (the prior-horizon rate treating
-    NULL as 0) and recomputes weeks of supply from the sums.
+    Every brand row also counts towards the total, so one aggregate gives both.
+    The total takes a missing prior-horizon rate as 0.
     """
-    n = float(weeks)
-    additive = list(weekly_columns) + LAST_WEEK_COLUMNS + YTD_COLUMNS + [
-        "fcst_13w_units_total_im", "fcst_13w_units_total_ae", "inventory_units", "inventory_value_usd",
-    ]
-    sums = [F.sum(c).cast(brands.schema[c].dataType).alias(c) for c in additive]
-    total = brands.agg(
-        F.max("last_completed_week_start").alias("last_completed_week_start"),
-        *sums,
-        F.sum(F.coalesce(F.col("fcst_13w_units_run_rate_yoy_im"), F.lit(0.0))).alias("fcst_13w_units_run_rate_yoy_im"),
-        F.sum(F.coalesce(F.col("fcst_13w_units_run_rate_yoy_ae"), F.lit(0.0))).alias("fcst_13w_units_run_rate_yoy_ae"),
-        F.max("inv_asof_date").alias("inv_asof_date"),
-    ).select(
-        F.lit(label).alias("catalog_brand"),
-        "*",
-        (F.col("fcst_13w_units_total_im") / F.lit(n)).alias("fcst_13w_units_run_rate_im"),
-        (F.col("fcst_13w_units_total_ae") / F.lit(n)).alias("fcst_13w_units_run_rate_ae"),
-        safe_ratio(F.col("inventory_units"), F.col("fcst_13w_units_total_im") / F.lit(n)).alias("wos_weeks_im"),
-        safe_ratio(F.col("inventory_units"), F.col("fcst_13w_units_total_ae") / F.lit(n)).alias("wos_weeks_ae"),
-    )
-    both = brands.withColumn("is_total", F.lit(False)).unionByName(total.withColumn("is_total", F.lit(True)))
-    return both
-
-
-def numeric_scorecard(brands: DataFrame, weekly_columns: list[str], label: str, weeks: int) -> DataFrame:
-    """Numeric scorecard: brand rows and the total, with growth ratios, in report order."""
-    full = with_ratios(append_total_row(brands, weekly_columns, label, weeks))
-    ordered = order_scorecard(full)
-    return ordered.select(*report_columns(weekly_columns), "inv_asof_date", "is_total")
+    prior, dates = "fcst_13w_units_run_rate_yoy_im", ("last_completed_week_start", "inv_asof_date")
+    totals = brands.sparkSession.range(1).select(F.explode(F.lit(run_dates)).alias("run_date"), F.lit(True).alias("is_total"))
+    rows = brands.select("*", F.lit(True).alias("_brand"), F.explode(F.array(F.lit(False), F.lit(True))).alias("is_total"))
+    rows = rows.unionByName(totals, allowMissingColumns=True).withColumn("catalog_brand", F.when(~F.col("is_total"), F.col("catalog_brand")))
+    rows = rows.withColumn(prior, F.when(F.col("is_total") & F.col("_brand"), F.coalesce(prior, F.lit(0.0))).otherwise(F.col(prior)))
+    keys = ["run_date", "is_total", "catalog_brand"]
+    sums = [F.sum(name).cast(brands.schema[name].dataType).alias(name) for name in brands.columns if name not in (*keys, *dates)]
+    both = rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in dates], *sums)
+    return both.withColumn("catalog_brand", F.when(F.col("is_total"), F.lit(label)).otherwise(F.col("catalog_brand")))
 
 
 def order_scorecard(df: DataFrame) -> DataFrame:

@@ -14,4 +14,4 @@ def load(spark: SparkSession, tables_dir: str) -> Sources:
 
 
 def calendar(config: ReportConfig = DEFAULT) -> ReportingCalendar:
-    return ReportingCalendar(config.as_of, config.run_rate_weeks, config.horizon_weeks)
+    return ReportingCalendar(config.as_of, config.run_rate_weeks, config.horizon_weeks, config.monday_weeks)

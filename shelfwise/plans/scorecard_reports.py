@@ -1,179 +1,101 @@
-"""The weekly brand scorecard and the jobs around its assembly.
+"""The weekly brand scorecard in its forms, its history, and comparisons of its parts.
 
-``ScorecardParts`` builds every input relation once per run.  Branded
-brand-day sales feed the actual metrics, the prior-year horizon, the plan
-profile and the brand universe; they are persisted (brand x day rows) so the
-sales table is scanned once however many measures read it.
+All forms start from the same measures (``operators.scorecard_runs``).  Sales per
+brand and day feed the actuals and the plan's daily profile, so they are written once
+and the sales table is read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
-from shelfwise.operators import analytics, forecast, inventory, metrics, plan, sales, scorecard
-from shelfwise.plans.common import calendar, load
-from shelfwise.plans.forecast_reports import resolved
+from shelfwise.operators import analytics, scorecard
+from shelfwise.operators.scorecard_runs import Runs, brand_days, forecast_measures, plan_measures, scorecard_measures
+from shelfwise.plans.common import load
 from shelfwise.plans.plan_reports import normalized_plan
-from shelfwise.sources.sinks import read_written, run_dir, write_partitions
+from shelfwise.sources.sinks import read_written, run_dir, stored, write_partitions
 from shelfwise.sources.tables import Sources
 
 
-class ScorecardParts:
-    """Input relations of one scorecard run."""
-
-    def __init__(self, spark: SparkSession, src: Sources, config: ReportConfig, plan_version: str | None = None):
-        self.spark = spark
-        self.src = src
-        self.config = config
-        self.cal = calendar(config)
-        self.plan_version = plan_version or config.plan_version
-
-    @cached_property
-    def daily(self) -> DataFrame:
-        daily = sales.daily_brand_sales(self.src, self.config.countries, self.config.brand_rules)
-        return daily.persist(StorageLevel.MEMORY_AND_DISK)
-
-    @cached_property
-    def weekly(self) -> DataFrame:
-        return sales.weekly_brand_sales(self.daily)
-
-    @cached_property
-    def resolved(self) -> DataFrame:
-        return resolved(self.src, self.config)
-
-    @cached_property
-    def demand(self) -> DataFrame:
-        c = self.cal
-        return forecast.demand_forecast_horizon(
-            self.src, self.resolved, self.config.brand_rules, c.horizon_start, c.horizon_end, self.config.horizon_weeks
-        )
-
-    @cached_property
-    def forecast_brands(self) -> DataFrame:
-        c = self.cal
-        return forecast.forecast_brands(self.src, self.resolved, self.config.brand_rules, c.horizon_start, c.horizon_end)
-
-    @cached_property
-    def plan_rows(self) -> DataFrame:
-        return normalized_plan(self.src, self.config)
-
-    @cached_property
-    def plan_horizon(self) -> DataFrame:
-        c = self.cal
-        totals = plan.monthly_plan_totals(self.plan_rows, self.plan_version, c.plan_month_start, c.plan_month_end)
-        shares = plan.day_of_month_shares(self.daily, c.profile_month_start, c.profile_month_end)
-        averages = plan.average_day_shares(shares)
-        allocated = plan.allocate_plan_to_days(self.spark, totals, shares, averages, c.horizon_start, c.horizon_end)
-        return plan.plan_forecast_horizon(allocated, c.horizon_start, c.horizon_end, self.config.horizon_weeks)
-
-    @cached_property
-    def inventory(self) -> DataFrame:
-        cfg = self.config
-        return inventory.owned_inventory_by_brand(
-            self.src, cfg.as_of, cfg.inventory_regions, cfg.brand_rules, cfg.not_owned_pattern, cfg.on_order_pattern
-        )
-
-    @cached_property
-    def prior_horizon(self) -> DataFrame:
-        return metrics.prior_year_horizon_actuals(self.weekly, self.cal, self.config.horizon_weeks)
-
-    @cached_property
-    def universe(self) -> DataFrame:
-        planned = self.plan_rows.where(F.col("plan_version") == F.lit(self.plan_version)).select(
-            F.col("partner_brand").alias("catalog_brand")
-        )
-        return scorecard.brand_universe(self.daily, self.forecast_brands, planned, self.inventory)
-
-    def brand_rows(self, weekly_columns: str = "rates") -> tuple[DataFrame, list[str]]:
-        if weekly_columns == "rates":
-            cols, names = metrics.run_rate_columns(self.cal), scorecard.RATE_COLUMNS
-        else:
-            cols, names = metrics.week_columns(self.cal), scorecard.week_column_names(self.config.run_rate_weeks)
-        actuals = metrics.actual_metrics(self.daily, self.cal, cols)
-        combined = scorecard.combine_brand_metrics(
-            self.universe, actuals, names, self.demand, self.prior_horizon, self.plan_horizon, self.inventory,
-            self.config.horizon_weeks,
-        )
-        # The total row re-reads these brand rows; both branches share the same
-        # subplan, so Spark reuses its shuffles instead of recomputing them.
-        return combined, names
-
-
-def _parts(spark, tables_dir, config, plan_version=None) -> ScorecardParts:
-    return ScorecardParts(spark, load(spark, tables_dir), config, plan_version)
+def brand_rows(src: Sources, config: ReportConfig, run_dates: Sequence[dt.date] = (), weekly: bool = False, as_known: bool = False) -> DataFrame:
+    """The additive measures of every brand on each run date (by default the as-of date)."""
+    runs = Runs(config, run_dates or [config.as_of], as_known)
+    days = stored(src.spark, brand_days(src, config, as_known), "brand_days")
+    version = config.weekly_plan_version if weekly else config.plan_version
+    measures = scorecard_measures(src, normalized_plan(src, config), version, days, runs, weekly)
+    return scorecard.combine_brand_metrics(measures, week_measures(config, weekly), config.horizon_weeks)
+
+
+def week_measures(config: ReportConfig, weekly: bool) -> list[str]:
+    return scorecard.week_column_names(config.run_rate_weeks) if weekly else scorecard.RATE_COLUMNS
+
+
+def full_scorecard(src: Sources, config: ReportConfig, run_dates: Sequence[dt.date] = (), weekly: bool = False, as_known: bool = False) -> DataFrame:
+    """Brand rows and total rows with all rates and ratios, as numbers."""
+    rows = scorecard.append_total_row(brand_rows(src, config, run_dates, weekly, as_known), list(run_dates) or [config.as_of], config.total_label)
+    return scorecard.with_ratios(scorecard.with_rates(rows, config.horizon_weeks))
 
 
 def brand_universe(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Every brand the scorecard reports on."""
-    return _parts(spark, tables_dir, config).universe
+    return brand_rows(load(spark, tables_dir), config).select("catalog_brand")
 
 
 def combine_brand_metrics(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """All numeric scorecard measures per brand of the universe, before the total row."""
-    rows, names = _parts(spark, tables_dir, config).brand_rows("rates")
-    return scorecard.with_ratios(rows)
+    return scorecard.with_ratios(scorecard.with_rates(brand_rows(load(spark, tables_dir), config), config.horizon_weeks)).drop("run_date")
 
 
 def weeks_of_supply(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Weeks of stock cover per brand against the item-forecast and plan run rates."""
-    rows, _ = _parts(spark, tables_dir, config).brand_rows("rates")
+    rows = scorecard.with_rates(brand_rows(load(spark, tables_dir), config), config.horizon_weeks)
     return rows.select("catalog_brand", "wos_weeks_im", "wos_weeks_ae")
 
 
 def forecast_plan_gap(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Gap between item-forecast and plan 13-week totals per brand."""
-    p = _parts(spark, tables_dir, config)
-    im = p.demand.select(F.col("catalog_brand").alias("_b1"), "fcst_13w_units_total_im")
-    ae = p.plan_horizon.select(F.col("partner_brand").alias("_b2"), "fcst_13w_units_total_ae")
-    joined = (
-        p.universe.join(im, F.col("catalog_brand") == F.col("_b1"), "left")
-        .join(ae, F.col("catalog_brand") == F.col("_b2"), "left")
-        .select(
-            "catalog_brand",
-            F.coalesce(F.col("fcst_13w_units_total_im"), F.lit(0.0)).cast("double").alias("im_units"),
-            F.coalesce(F.col("fcst_13w_units_total_ae"), F.lit(0.0)).cast("double").alias("ae_units"),
-        )
-    )
-    return joined.select(
-        "catalog_brand",
-        "im_units",
-        "ae_units",
-        (F.col("im_units") - F.col("ae_units")).alias("gap_units"),
-        F.when(F.col("ae_units") != 0, F.col("im_units") / F.col("ae_units")).alias("gap_ratio"),
+    im, ae = F.col("fcst_13w_units_total_im"), F.col("fcst_13w_units_total_ae")
+    return brand_rows(load(spark, tables_dir), config).select(
+        "catalog_brand", im.alias("im_units"), ae.alias("ae_units"), (im - ae).alias("gap_units"), F.when(ae != 0, im / ae).alias("gap_ratio")
     )
 
 
 def new_brands_without_sales(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Planned or forecast brands that have never sold: new or misspelled brands."""
-    p = _parts(spark, tables_dir, config)
-    return analytics.new_brands_without_sales(p.daily, p.plan_rows, p.demand.select("catalog_brand"), config.plan_version)
+    src = load(spark, tables_dir)
+    forecast = forecast_measures(src, Runs(config, [config.as_of])).select("catalog_brand")
+    return analytics.new_brands_without_sales(brand_days(src, config, False), normalized_plan(src, config), forecast, config.plan_version)
 
 
 def brand_scorecard_numeric(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """The scorecard with numeric columns, the total row first, tagged with its run date."""
-    rows, names = _parts(spark, tables_dir, config).brand_rows("rates")
-    out = scorecard.numeric_scorecard(rows, names, config.total_label, config.horizon_weeks)
-    return out.withColumn("run_date", F.lit(config.as_of).cast("date"))
+    ordered = scorecard.order_scorecard(full_scorecard(load(spark, tables_dir), config))
+    return ordered.select(*scorecard.report_columns(scorecard.RATE_COLUMNS), "inv_asof_date", "is_total", "run_date")
 
 
 def brand_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Formatted weekly brand scorecard: 32 columns, total row first."""
-    rows, names = _parts(spark, tables_dir, config).brand_rows("rates")
-    full = scorecard.append_total_row(rows, names, config.total_label, config.horizon_weeks)
-    return scorecard.format_scorecard(full, names)
+    return scorecard.format_scorecard(full_scorecard(load(spark, tables_dir), config), scorecard.RATE_COLUMNS)
 
 
 def brand_scorecard_weekly(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Formatted scorecard with six separate weeks in place of run rates, on the second plan version."""
-    rows, names = _parts(spark, tables_dir, config, config.weekly_plan_version).brand_rows("weeks")
-    full = scorecard.append_total_row(rows, names, config.total_label, config.horizon_weeks)
-    return scorecard.format_scorecard(full, names)
+    return scorecard.format_scorecard(full_scorecard(load(spark, tables_dir), config, weekly=True), week_measures(config, True))
+
+
+def numbers_by_run_date(full: DataFrame, weekly_columns: list[str]) -> DataFrame:
+    return full.select("run_date", *scorecard.report_columns(weekly_columns), F.col("is_total").cast("int").alias("is_total"))
+
+
+def brand_scorecard_monday_weeks(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """The numeric scorecard in Monday weeks, with every sale counted once per brand."""
+    config = config.with_(monday_weeks=True, count_sales_once=True)
+    return numbers_by_run_date(full_scorecard(load(spark, tables_dir), config), scorecard.RATE_COLUMNS)
 
 
 def brand_scorecard_weekly_numeric(
@@ -181,11 +103,7 @@ def brand_scorecard_weekly_numeric(
 ) -> DataFrame:
     """The weekly-column scorecard as numbers, loaded into a table whose slice for the run date it replaces."""
     out = output or run_dir(spark, "brand_scorecard_weekly_numeric")
-    rows, names = _parts(spark, tables_dir, config, config.weekly_plan_version).brand_rows("weeks")
-    full = scorecard.with_ratios(scorecard.append_total_row(rows, names, config.total_label, config.horizon_weeks))
-    numbers = full.select(
-        F.lit(config.as_of).cast("date").alias("run_date"), *scorecard.report_columns(names), F.col("is_total").cast("int").alias("is_total")
-    )
+    numbers = numbers_by_run_date(full_scorecard(load(spark, tables_dir), config, weekly=True), week_measures(config, True))
     write_partitions(numbers, out, ["run_date"])
     return read_written(spark, out, numbers.schema).select(*numbers.columns)
 
@@ -210,23 +128,14 @@ def scorecard_history_backfill(
 ) -> DataFrame:
     """Numeric scorecards for every Wednesday in ``[start, end]``, one slice per run date.
 
-    Each run date is written as its own ``run_date`` partition with dynamic
-    partition overwrite, so rerunning a range replaces its slices and a
-    stopped backfill resumes by rerunning.  The branded sales are computed
-    once and shared by every run date.
+    By default the range is the last ``history_weeks`` weeks up to the as-of date.  A slice shows what
+    was known on the morning of its run date: sales loaded before it and the
+    forecast versions then in force, so later rows leave it unchanged.  All slices come
+    from one plan, and rerunning a range replaces its slices.
     """
     end = end or config.as_of
-    start = start or end - dt.timedelta(days=27)
+    days = wednesdays(start or end - dt.timedelta(days=7 * config.history_weeks - 1), end)
     out = output or run_dir(spark, "scorecard_history")
-    src = load(spark, tables_dir)
-    daily = None
-    for day in wednesdays(start, end):
-        cfg = config.with_(as_of=day)
-        parts = ScorecardParts(spark, src, cfg)
-        if daily is not None:
-            parts.__dict__["daily"] = daily
-        daily = parts.daily
-        rows, names = parts.brand_rows("rates")
-        slice_ = scorecard.numeric_scorecard(rows, names, cfg.total_label, cfg.horizon_weeks)
-        write_partitions(slice_.withColumn("run_date", F.lit(day).cast("date")), out, ["run_date"])
-    return spark.read.parquet(out)
+    numbers = numbers_by_run_date(full_scorecard(load(spark, tables_dir), config, days, as_known=True), scorecard.RATE_COLUMNS)
+    write_partitions(numbers, out, ["run_date"])
+    return read_written(spark, out, numbers.schema).select(*numbers.columns)

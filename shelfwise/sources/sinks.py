@@ -35,6 +35,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
 
 
+def stored(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back, for what several parts of a report share."""
+    path = run_dir(spark, job)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,7 +12,7 @@ from shelfwise.config import ReportConfig
 from shelfwise.functions.dates import ReportingCalendar
 from shelfwise.operators import forecast, inventory, orders, plan, sales, sell_through
 from shelfwise.operators.ranking import global_row_number
-from shelfwise.plans.scorecard_reports import ScorecardParts
+from shelfwise.plans.scorecard_reports import full_scorecard
 from shelfwise.operators import scorecard
 
 RULES = (("kestrel", "Kestrel"), ("nordvik", "Nordvik"))
@@ -195,9 +195,7 @@ def test_vendor_filter_drops_unknown_vendor_and_keeps_null_partner(spark):
 def test_scorecard_null_brand_row_and_total(spark):
     rows = [sale("LA", "2001-06-05 09:00:00", 10), sale("LX", "2001-06-05 10:00:00", 5)]
     src = sources(spark, listing_sales=rows, **CATALOG)
-    parts = ScorecardParts(spark, src, CFG)
-    brands, names = parts.brand_rows("rates")
-    full = scorecard.append_total_row(brands, names, "All Brands", 13)
+    full, names = full_scorecard(src, CFG), scorecard.RATE_COLUMNS
     got = {r["catalog_brand"]: r["last_week_units"] for r in full.collect()}
     assert got == {"Kestrel": 10, None: 0, "All Brands": 10}
     text = scorecard.format_scorecard(full, names).collect()
@@ -205,9 +203,7 @@ def test_scorecard_null_brand_row_and_total(spark):
 
 
 def test_scorecard_total_row_exists_without_any_data(spark):
-    parts = ScorecardParts(spark, sources(spark), CFG)
-    brands, names = parts.brand_rows("weeks")
-    text = scorecard.format_scorecard(scorecard.append_total_row(brands, names, "All Brands", 13), names).collect()
+    text = scorecard.format_scorecard(full_scorecard(sources(spark), CFG, weekly=True), scorecard.week_column_names(6)).collect()
     assert len(text) == 1 and text[0]["catalog_brand"] == "All Brands" and len(text[0]) == 38
     assert text[0]["ytd_units"] is None
 
