@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.saved import saved
+from shelfwise.llm.saved import broadcast_if_small, saved
 from shelfwise.llm.text_arrays import blocks, run_hashes, shingle_sets, word_hashes
 
 #: Shingles are ordered by how often their bucket occurs.
@@ -125,6 +125,30 @@ def bitmaps_allow(n_a: Column, a: Column, n_b: Column, b: Column, percent: int)
     return F.coalesce(differing * (100 + percent) <= (n_a + n_b) * (100 - percent), F.lit(True))
 
 
+def sets_of(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The whole sets of all members in ``pairs`` (a, b), and of no others."""
+    spark = texts.sparkSession
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = saved(spark, members.join(ids, "id", "left_semi").select("id", "digest", "first_doc"), "sets_to_verify")
+    return saved(spark, whole_sets(texts, wanted, words), "whole_sets")
+
+
+def shared_shingles(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The prefix shingles that several groups have: a row per shingle and group with its place, and the shingle's hub.
+
+    Most shingles are in one group only.  They are found by half of their hash
+    first, so that few of them are shuffled with all that belongs to them.
+    """
+    spark, half = rows.sparkSession, F.shiftright("shingle", 32).cast("int")
+    leaders = broadcast_if_small(groups.select("n", "group", "leader"), MOST_BROADCAST)
+    places = rows.join(leaders, rows["row"] == leaders["leader"]).select(leaders["n"], leaders["group"], "leader", F.posexplode("prefix").alias("at", "shingle"))
+    again = saved(spark, places.groupBy(half.alias("half")).count().where("count > 1").select("half"), "repeated_shingles")
+    places = places.join(broadcast_if_small(again, MOST_BROADCAST), half == F.col("half"), "left_semi").repartition("shingle")
+    # The hub of a shingle has the fewest rarer ones, so of near copies the one with the fewest edits of its own.
+    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "n", "leader")).alias("hub")).where("groups > 1")
+    return places.join(shared.select("shingle", "hub"), "shingle")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -147,34 +171,32 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = saved(spark, with_prefixes(texts, words, percent), "shingle_prefixes")
-    distinct = rows.where("n > 0").groupBy("digest").agg(
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap"), F.min("doc_id").alias("first_doc")
+    described = with_prefixes(texts, words, percent).withColumn("row", F.monotonically_increasing_id()).withColumn("group", F.xxhash64("prefix"))
+    rows = saved(spark, described, "shingle_prefixes")
+    # Equal sets are one member.  Together with n, group names the members with equal prefixes.
+    members = rows.where("n > 0").groupBy("digest").agg(
+        F.min("row").alias("id"), F.first("n").alias("n"), F.first("group").alias("group"), F.first("bitmap").alias("bitmap"), F.min("doc_id").alias("first_doc")
     )
-    group = F.xxhash64("prefix")  # together with n the name of a group
-    members = saved(spark, distinct.withColumn("id", F.monotonically_increasing_id()).withColumn("group", group), "shingle_sets")
+    members = saved(spark, members, "shingle_sets")
 
-    groups = members.groupBy("n", "group").agg(F.first("prefix").alias("prefix"), F.min("id").alias("leader"))
-    places = groups.select("n", "group", "leader", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
-    # The hub of a shingle has the fewest rarer ones, so of near copies the one with the fewest edits of its own.
-    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "n", "leader")).alias("hub")).where("groups > 1")
-    lists = saved(spark, places.join(shared.select("shingle", "hub"), "shingle"), "shared_shingles")
-    crowded = saved(spark, members.groupBy("n", "group").agg(F.count("*").alias("members"), F.min("id").alias("leader")).where("members > 1").select("n", "group", "leader"), "crowded_groups")
+    groups = saved(spark, members.groupBy("n", "group").agg(F.min("id").alias("leader"), F.count("*").alias("members")), "prefix_groups")
+    lists = saved(spark, shared_shingles(rows, groups), "shared_shingles")
+    crowded = groups.where("members > 1").select("n", "group", "leader")
 
     # Compare every member with the leader of its group and with one leader per shared shingle.
     narrow = members.select("id", "n", "group", "bitmap")
-    with_hub = lists.where("leader <> hub.leader").where(sizes_allow(F.col("n"), F.col("hub.n"), percent)).select("n", "group", F.col("hub.leader").alias("a"))
-    with_leader = crowded.select("n", "group", F.col("leader").alias("a"))
-    first_pairs = saved(spark, with_hub.unionAll(with_leader).distinct().join(narrow, ["n", "group"]).where("a <> id").select("a", F.col("id").alias("b")), "hub_pairs")
-
-    wanted = lists.select("n", "group").unionAll(crowded.select("n", "group")).distinct()
-    wanted = saved(spark, members.join(wanted, ["n", "group"], "left_semi").select("id", "digest", "first_doc"), "sets_to_verify")
-    sets = saved(spark, whole_sets(texts, wanted, words), "whole_sets")
-    links = saved(spark, verified(first_pairs, sets, percent), "first_links")
+    n, at, hub = F.col("n"), F.col("at"), F.col("hub")
+    near_hub = lists.where("leader <> hub.leader").where(sizes_allow(n, hub["n"], percent) & places_allow(n, at, hub["n"], hub["at"], percent))
+    with_leader = near_hub.select("n", "group", hub["leader"].alias("a")).unionAll(crowded.select("n", "group", F.col("leader").alias("a"))).distinct()
+    leaders = narrow.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bitmap").alias("bitmap_a"))
+    first_pairs = with_leader.join(narrow, ["n", "group"]).where("a <> id").join(leaders, "a").where(bitmaps_allow(n, F.col("bitmap"), F.col("n_a"), F.col("bitmap_a"), percent))
+    first_pairs = saved(spark, first_pairs.select("a", F.col("id").alias("b")), "hub_pairs")
+    links = saved(spark, verified(first_pairs, sets_of(first_pairs, members, texts, words), percent), "first_links")
     connected = connected_components(links)
 
     # Compare what may be similar and isn't connected yet.
-    known = narrow.join(wanted.select("id"), "id", "left_semi").join(connected, "id", "left")
+    listed = lists.select("n", "group").unionAll(crowded.select("n", "group")).distinct()
+    known = narrow.join(listed, ["n", "group"], "left_semi").join(connected, "id", "left")
     known = saved(spark, known.withColumn("component", F.coalesce("component", "id")), "members_so_far")
     same = F.min("component") == F.max("component")
     state = known.groupBy("n", "group").agg(F.when(same, F.min("component")).alias("component"), F.when(F.count("*") == 1, F.first("bitmap")).alias("bitmap"))
@@ -199,7 +221,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     expanded = group_pairs.unionAll(within).distinct().join(side("a"), ["n_a", "group_a"]).join(side("b"), ["n_b", "group_b"])
     expanded = expanded.where("component_a <> component_b").where(bitmaps_allow(F.col("n_a"), F.col("bitmap_a"), F.col("n_b"), F.col("bitmap_b"), percent))
     more_pairs = saved(spark, expanded.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), "open_pairs")
-    more_links = saved(spark, verified(more_pairs, sets, percent), "more_links")
+    more_links = saved(spark, verified(more_pairs, sets_of(more_pairs, members, texts, words), percent), "more_links")
 
     final = saved(spark, connected_components(links.unionAll(more_links)), "similar_components")
     named = members.select("id", "digest", "first_doc").join(final, "id", "left").withColumn("component", F.coalesce("component", "id"))
