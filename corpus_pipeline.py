@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontaminate import without_items
-from shelfwise.llm.jaccard_join import similar_documents
+from shelfwise.llm.jaccard_join import MOST_BROADCAST, similar_documents
 from shelfwise.llm.quality import score_quality, train_quality_model
 from shelfwise.llm.queries import mixed_documents, table
-from shelfwise.llm.saved import saved
+from shelfwise.llm.saved import broadcast_if_small, saved
 from shelfwise.llm.secret_scan import redact_secrets
 
 #: Documents below this quality score are rejected.
 LEAST_QUALITY = 0.3
+#: Holds the number of a row while similar ones are looked for.
+ROW = "_number_of_this_row"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,11 +29,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest doc_id; of repeated rows one."""
-    groups = similar_documents(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """The first row of each group of similar documents, and all rows that are like no other.
+
+    Rows are told apart by a number of their own, so rows without a doc_id or
+    with the same one are compared like others.  Rows without words are all kept.
+    """
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    groups = similar_documents(numbered.select(F.col(ROW).alias("doc_id"), "text"))
+    others = saved(spark, groups.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW)), "similar_rows")
+    return numbered.join(broadcast_if_small(others, MOST_BROADCAST), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
