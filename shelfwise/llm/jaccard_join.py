@@ -15,7 +15,7 @@ document per shared shingle, then only pairs that this has not connected yet.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ from shelfwise.llm.text_arrays import blocks, run_hashes, shingle_sets, word_has
 #: Shingles are ordered by how often their bucket occurs.
 BUCKETS = 1 << 18
 BITMAP_BITS = 256
+#: Bits of the larger sketches that pairs are compared by before their whole sets are.
+SKETCH_BITS = 4096
 #: Ids of texts to verify (8 bytes each) up to this many are sent to all tasks; more are joined by a shuffle.
 MOST_BROADCAST = 4_000_000
 
@@ -91,10 +93,12 @@ def set_digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """id and shingles of the ``wanted`` sets (id, digest, first_doc), made again from the texts."""
-    if wanted.count() <= MOST_BROADCAST:
-        wanted = F.broadcast(wanted)
+def made_again(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, show: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """id, n and what ``show`` makes of the whole set, for the members in ``pairs`` (a, b) only, from their texts."""
+    spark = texts.sparkSession
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = saved(spark, members.join(ids, "id", "left_semi").select("id", "digest", "first_doc"), "sets_to_verify")
+    wanted = broadcast_if_small(wanted, MOST_BROADCAST)
     found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_doc"])).select("id", "digest", "text")
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +108,16 @@ def whole_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 # Other texts with the same doc_id have other digests.
                 right = [k for k, own in enumerate(sets) if set_digest(own) == batch["digest"][low + k].as_py()]
                 ids = batch["id"].slice(low, high - low).take(pa.array(right, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, long_lists([sets[k] for k in right])], ["id", "shingles"])
+                sizes = pa.array([len(sets[k]) for k in right], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, sizes, long_lists([show(sets[k]) for k in right])], ["id", "n", "shown"])
+
+    return saved(spark, found.mapInArrow(make, "id bigint, n bigint, shown array<bigint>"), "sets_made_again")
 
-    return found.mapInArrow(make, "id bigint, shingles array<bigint>")
+
+def parities(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles fell on each of SKETCH_BITS bits."""
+    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
 def sizes_allow(a: Column, b: Column, percent: int) -> Column:
@@ -125,14 +136,6 @@ def bitmaps_allow(n_a: Column, a: Column, n_b: Column, b: Column, percent: int)
     return F.coalesce(differing * (100 + percent) <= (n_a + n_b) * (100 - percent), F.lit(True))
 
 
-def sets_of(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The whole sets of all members in ``pairs`` (a, b), and of no others."""
-    spark = texts.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = saved(spark, members.join(ids, "id", "left_semi").select("id", "digest", "first_doc"), "sets_to_verify")
-    return saved(spark, whole_sets(texts, wanted, words), "whole_sets")
-
-
 def shared_shingles(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The prefix shingles that several groups have: a row per shingle and group with its place, and the shingle's hub.
 
@@ -149,12 +152,22 @@ def shared_shingles(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return places.join(shared.select("shingle", "hub"), "shingle")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared * (100 + percent) >= (F.size("set_a") + F.size("set_b")) * percent).select("a", "b")
+def verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    Sketches rule out most of the others, so that few whole sets of long texts have to be moved.
+    """
+
+    def both(pairs: DataFrame, shown: DataFrame) -> DataFrame:
+        side = lambda name: shown.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shown").alias(f"of_{name}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
+
+    sizes = F.col("n_a") + F.col("n_b")
+    differing = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    sketched = both(pairs, made_again(pairs, members, texts, words, parities))
+    near = saved(texts.sparkSession, sketched.where(differing * (100 + percent) <= sizes * (100 - percent)).select("a", "b"), "near_pairs")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return both(near, made_again(near, members, texts, words, lambda own: own)).where(shared * (100 + percent) >= sizes * percent).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,7 +204,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     leaders = narrow.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bitmap").alias("bitmap_a"))
     first_pairs = with_leader.join(narrow, ["n", "group"]).where("a <> id").join(leaders, "a").where(bitmaps_allow(n, F.col("bitmap"), F.col("n_a"), F.col("bitmap_a"), percent))
     first_pairs = saved(spark, first_pairs.select("a", F.col("id").alias("b")), "hub_pairs")
-    links = saved(spark, verified(first_pairs, sets_of(first_pairs, members, texts, words), percent), "first_links")
+    links = saved(spark, verified(first_pairs, members, texts, words, percent), "first_links")
     connected = connected_components(links)
 
     # Compare what may be similar and isn't connected yet.
@@ -221,7 +234,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     expanded = group_pairs.unionAll(within).distinct().join(side("a"), ["n_a", "group_a"]).join(side("b"), ["n_b", "group_b"])
     expanded = expanded.where("component_a <> component_b").where(bitmaps_allow(F.col("n_a"), F.col("bitmap_a"), F.col("n_b"), F.col("bitmap_b"), percent))
     more_pairs = saved(spark, expanded.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), "open_pairs")
-    more_links = saved(spark, verified(more_pairs, sets_of(more_pairs, members, texts, words), percent), "more_links")
+    more_links = saved(spark, verified(more_pairs, members, texts, words, percent), "more_links")
 
     final = saved(spark, connected_components(links.unionAll(more_links)), "similar_components")
     named = members.select("id", "digest", "first_doc").join(final, "id", "left").withColumn("component", F.coalesce("component", "id"))
