@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 #: What separates two text parts that follow each other, so that neither runs into the other.
 PART = "<|part|>"
+#: What a line end within a role is written as.
+LINE = "<|line|>"
 PART_TYPE = "struct<kind:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 
 
@@ -89,7 +91,7 @@ def format_conversations(turns: DataFrame, costs: TokenCosts = TokenCosts()) ->
     else:
         parts = text_part(F.col("text"))
         found = F.array().cast("array<struct<kind:string,ref:string,tokens:bigint>>")
-    role = escape(F.regexp_replace(F.coalesce(F.col("role"), F.lit("")), "\n", " "))
+    role = F.replace(escape(F.coalesce(F.col("role"), F.lit(""))), F.lit("\n"), F.lit(LINE))
     body = F.concat(F.lit(START), role, F.lit("\n"), written_content(parts), F.lit(END + "\n"))
     rows = turns.select("conv_id", F.struct("turn", role.alias("role"), body.alias("body"), found.alias("attachments")).alias("row"))
     whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
@@ -112,9 +114,11 @@ def read_turns(formatted: Column) -> Column:
     def read(turn: Column) -> Column:
         body = F.substring(turn, F.lit(len(START) + 1), F.length(turn))
         line = F.locate("\n", body)
+        # Each part is unescaped alone, as two of them can look like an escaped string together.
+        parts = F.split(F.substring(body, line + 1, F.length(body)), r"<\|part\|>")
         return F.struct(
-            unescape(F.substring(body, F.lit(1), line - 1)).alias("role"),
-            unescape(F.replace(F.substring(body, line + 1, F.length(body)), F.lit(PART), F.lit(""))).alias("content"),
+            unescape(F.replace(F.substring(body, F.lit(1), line - 1), F.lit(LINE), F.lit("\n"))).alias("role"),
+            F.array_join(F.transform(parts, unescape), "").alias("content"),
         )
 
     return F.transform(written, read)

@@ -129,13 +129,13 @@ def mix_sources(
     ``docs`` named tokens or epochs are replaced.
     """
     spark = docs.sparkSession
-    names = [f"_level{k}" for k in range(len(levels))]
+    names = [f"_mix_level{k}" for k in range(len(levels))]
     tree = {name: F.coalesce(level.cast("string"), F.lit("none")) for name, level in zip(names, levels)}
     # 0 to 2^40, the same for equal ids.
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40))
     kept = docs.select(*[name for name in docs.columns if name.lower() not in ("tokens", "epochs")])
-    marked = kept.withColumns({**tree, "_draw": draw, "tokens": token_count("text")})
-    counts = saved(spark, marked.where("tokens > 0").select(*names, "_draw", "tokens"), "mix_tokens")
+    marked = kept.withColumns({**tree, "_mix_draw": draw, "tokens": token_count("text")})
+    counts = saved(spark, marked.where("tokens > 0").select(*names, F.col("_mix_draw").alias("_draw"), "tokens"), "mix_tokens")
     leaves = saved(spark, counts.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("texts")), "mix_leaves")
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
     budgets = leaf_budgets(leaves, names, weights, total * share, most_epochs)
@@ -143,6 +143,6 @@ def mix_sources(
     plan = saved(spark, goals.join(nearest_ends(counts, goals, names), names), "mix_plan")
     for depth in reversed(range(len(names))):
         plan = hand_over(counts, plan, names, depth)
-    plan = plan.select(*names, "whole", "_end")
-    epochs = F.col("whole") + F.when(F.col("_draw") < F.col("_end"), 1).otherwise(0)
-    return marked.where("tokens > 0").join(plan, names).withColumn("epochs", epochs.cast("int")).where("epochs > 0").drop(*names, "_draw", "whole", "_end")
+    plan = plan.select(*names, F.col("whole").alias("_mix_whole"), F.col("_end").alias("_mix_end"))
+    epochs = F.col("_mix_whole") + F.when(F.col("_mix_draw") < F.col("_mix_end"), 1).otherwise(0)
+    return marked.where("tokens > 0").join(plan, names).withColumn("epochs", epochs.cast("int")).where("epochs > 0").drop(*names, "_mix_draw", "_mix_whole", "_mix_end")
