@@ -18,6 +18,8 @@ from shelfwise.llm.secret_scan import redact_secrets
 
 #: Documents below this quality score are rejected.
 LEAST_QUALITY = 0.3
+#: Benchmark items of fewer words remove no document.
+SHORTEST_ITEM = 3
 #: Holds the number of a row while similar ones are looked for.
 ROW = "_number_of_this_row"
 
@@ -41,8 +43,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return without_items(docs, table(spark, tables_dir, "benchmark"))
+    """Documents that contain no benchmark item; items of a word or two are too common to tell a leak."""
+    items = table(spark, tables_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= SHORTEST_ITEM)
+    return without_items(docs, items)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
