@@ -44,6 +44,8 @@ class ReportConfig:
     count_sales_once: bool = False
     # Weeks that the scorecard's history covers when no range is given.
     history_weeks: int = 52
+    # Forecasts are judged by the versions in force so many weeks before each week.
+    forecast_leads: tuple[int, ...] = (1, 4, 13)
     # Finance plan versions: the main scorecard and the weekly variant.
     plan_version: str = "finance"
     weekly_plan_version: str = "operations"

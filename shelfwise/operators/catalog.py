@@ -98,6 +98,12 @@ def distinct_listing_brands(src: Sources, rules: Sequence[tuple[str, str]]) -> D
     return src.listings.select("listing_id", "product_id").join(brands, "product_id", "left").select("listing_id", "catalog_brand").distinct()
 
 
+def listing_items(src: Sources) -> DataFrame:
+    """``(listing_id, master_id)``: each item family of a listing's products once."""
+    products = src.products.select(F.col("id").alias("product_id"), "master_id")
+    return src.listings.select("listing_id", "product_id").join(products, "product_id").select("listing_id", "master_id").distinct()
+
+
 def master_brand_weights(src: Sources, rules: Sequence[tuple[str, str]], keep_unbranded: bool = True) -> DataFrame:
     """``(master_id, catalog_brand, weight)`` over every product of an item family.
 

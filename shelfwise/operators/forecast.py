@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import DAY, lit_date
-from shelfwise.operators.catalog import master_brand_weights
+from shelfwise.functions.dates import DAY, lit_date, monday_week
+from shelfwise.operators.catalog import listing_items, master_brand_weights
 from shelfwise.sources.tables import Sources
 
 FORECAST_COLUMNS = (
@@ -155,3 +155,48 @@ def forecast_brands(src: Sources, resolved: DataFrame, rules, start: dt.date, en
     ).select("master_id").distinct()
     brands = master_brand_weights(src, rules).select("master_id", "catalog_brand")
     return items.join(brands, "master_id", "left").select("catalog_brand").distinct()
+
+
+def forecast_accuracy_by_lead(
+    src: Sources, allowed: Sequence[str], countries: Sequence[str], rules, start: dt.date, end: dt.date, leads: Sequence[int]
+) -> DataFrame:
+    """How far forecasts missed sales per brand, for the versions in force so many weeks (``leads``) before each week.
+
+    Covers the Monday-keyed weeks starting in ``[start, end)``.  All leads come from
+    one pass over the forecasts: a version is copied only to the leads at which it was in force.  Errors are taken
+    per item family and week, then summed per family before the brand look-up.
+    """
+    week = F.col("week_start")
+    made = lambda lead: F.date_sub(week, lead * 7)
+    in_force = lambda lead: (F.col("effective_start_date") <= made(lead)) & (F.col("effective_end_date").isNull() | (F.col("effective_end_date") >= made(lead)))
+    markets = src.codes("forecast_marketplace").where(F.col("code_name").isin(list(allowed))).select(F.col("code_id").alias("marketplace_id"))
+    expected = (
+        src.demand_forecasts.where(is_monday(week) & (week >= lit_date(start)) & (week < lit_date(end)))
+        .join(markets, "marketplace_id", "left_semi")
+        .select("master_id", "week_start", weekly_units(), F.explode(F.filter(F.array(*map(F.lit, leads)), in_force)).alias("lead_weeks"))
+        .groupBy("master_id", "week_start", "lead_weeks")
+        .agg(F.sum("weekly_units").cast("double").alias("forecast"))
+    )
+    at = lambda day: F.lit(day).cast("timestamp_ntz")
+    sold = (
+        src.listing_sales.where(F.col("country_code").isin(list(countries)) & (F.col("order_date") >= at(start)) & (F.col("order_date") < at(end)))
+        .groupBy("listing_id", monday_week(F.to_date("order_date")).alias("week_start"))
+        .agg(F.sum("quantity").alias("units"))
+        .join(listing_items(src), "listing_id")
+        .groupBy("master_id", "week_start")
+        .agg(F.sum("units").alias("actual"))
+    )
+    names = ["item_weeks", "forecast_units", "actual_units", "abs_error"]
+    per_item = (
+        expected.join(sold, ["master_id", "week_start"], "left")
+        .withColumn("actual", F.coalesce("actual", F.lit(0)))
+        .groupBy("master_id", "lead_weeks")
+        .agg(F.count("*").alias("item_weeks"), F.sum("forecast").alias("forecast_units"), F.sum("actual").alias("actual_units"), F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"))
+    )
+    brands = master_brand_weights(src, rules).select("master_id", "catalog_brand")
+    return (
+        per_item.join(brands, "master_id", "left")
+        .groupBy("catalog_brand", "lead_weeks")
+        .agg(*[F.sum(name).alias(name) for name in names])
+        .withColumn("error_rate", F.when(F.col("actual_units") != 0, F.col("abs_error") / F.col("actual_units")))
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import lit_date
-from shelfwise.operators.catalog import master_brand_weights
+from shelfwise.operators.catalog import listing_items, master_brand_weights
 from shelfwise.operators.forecast import is_monday
 from shelfwise.sources.tables import Sources
 
@@ -181,3 +181,27 @@ def projected_stockouts(owned_snapshot: DataFrame, resolved: DataFrame, start: d
         .agg(F.max("stock_units").alias("stock_units"), F.sum("units").alias("fcst_units"), F.min("runs_out").alias("stockout_date"))
         .withColumn("units_short", F.greatest(F.col("fcst_units") - F.col("stock_units"), F.lit(0.0)))
     )
+
+
+def stock_movements(src: Sources, owned: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """How each item family's stock moved between successive snapshots of a region, and what its sales don't explain.
+
+    ``unexplained_units`` above 0 came in, below 0 went missing.  Sales count for
+    the region of their country, once per item family of their listing.  Units
+    sold between two snapshots are the difference of two running totals, so stock
+    and sales are matched without a range join.  An item's first snapshot has no movement.
+    """
+    key = ["master_id", "region", "date"]
+    stock = owned.groupBy(*key).agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("stock"))
+    sold = (
+        src.listing_sales.where(F.col("country_code").isin(list(regions)))
+        .groupBy("listing_id", F.col("country_code").alias("region"), F.to_date("order_date").alias("date"))
+        .agg(F.sum("quantity").alias("sold"))
+        .join(listing_items(src), "listing_id")
+    )
+    days = stock.unionByName(sold.select(*key, "sold"), allowMissingColumns=True).groupBy(*key).agg(F.sum("stock").alias("stock"), F.sum("sold").alias("sold"))
+    by_date = Window.partitionBy("master_id", "region").orderBy("date")
+    snapshots = days.withColumn("sold", F.coalesce(F.sum("sold").over(by_date), F.lit(0))).where("stock is not null")
+    before = lambda name: F.lag(name).over(by_date)
+    moved = snapshots.select(*key, before("date").alias("prev_date"), before("stock").alias("opening_units"), F.col("stock").alias("closing_units"), (F.col("sold") - before("sold")).alias("sold_units"))
+    return moved.where("prev_date is not null").withColumn("unexplained_units", F.expr("closing_units - opening_units + sold_units"))

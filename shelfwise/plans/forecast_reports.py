@@ -63,3 +63,11 @@ def forecast_vs_actual_weekly(spark: SparkSession, tables_dir: str, config: Repo
     src = load(spark, tables_dir)
     daily = sales.daily_brand_sales(src, config.countries, config.brand_rules, start=start, end=end)
     return analytics.forecast_vs_actual_weekly(src, daily, resolved(src, config), config.brand_rules, start, end)
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """How far item forecasts missed sales per brand over the past year, by how long before each week they were in force."""
+    end = calendar(config).this_monday
+    return forecast.forecast_accuracy_by_lead(
+        load(spark, tables_dir), config.forecast_marketplaces, config.countries, config.brand_rules, end - 364 * DAY, end, config.forecast_leads
+    )

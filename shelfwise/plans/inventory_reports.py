@@ -69,6 +69,13 @@ def projected_stockouts(spark: SparkSession, tables_dir: str, config: ReportConf
     return inventory.projected_stockouts(owned, resolved(src, config), cal.horizon_start, cal.horizon_end)
 
 
+def stock_movements(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """How each item family's owned stock moved from snapshot to snapshot, and the receipts or losses that sales don't explain."""
+    src = load(spark, tables_dir)
+    owned = inventory.owned_stock(src, src.inventory_snapshots, config.inventory_regions, config.not_owned_pattern, config.on_order_pattern)
+    return inventory.stock_movements(src, owned, config.inventory_regions)
+
+
 def stockout_risk_items(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Item families covering fewer than four forecast weeks, ranked by cover (1 = most at risk)."""
     cover = item_weeks_of_supply(spark, tables_dir, config)

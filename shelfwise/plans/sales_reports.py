@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.functions.dates import DAY, lit_date, period_bounds
-from shelfwise.operators import analytics, catalog, metrics, revisions, sales
+from shelfwise.operators import analytics, catalog, drivers, metrics, reach, revisions, sales
 from shelfwise.plans.common import calendar, load
 from shelfwise.sources.sinks import replace_table, run_dir
 from shelfwise.sources.tables import Sources
@@ -128,6 +128,25 @@ def weekly_sales_revisions(spark: SparkSession, tables_dir: str, config: ReportC
     return revisions.weekly_sales_revisions(load(spark, tables_dir), config.countries, config.brand_rules)
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Each brand's change in year-to-date revenue by new listings, lost listings, volume and price."""
+    return drivers.revenue_change_drivers(load(spark, tables_dir), config.countries, config.brand_rules, calendar(config))
+
+
+def listing_reach_by_period(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None) -> DataFrame:
+    """Distinct listings sold and typical unit prices per brand and scorecard period, from summaries stored per day."""
+    out, src, cal = output or run_dir(spark, "listing_reach"), load(spark, tables_dir), calendar(config)
+    reach.store_summaries(spark, reach.daily_summaries(src, src.listing_sales, config.countries, config.brand_rules), out)
+    periods = {
+        "last_week": (cal.last_week, cal.last_week_end),
+        f"last_{config.run_rate_weeks}w": (cal.run_rate_start, cal.last_week_end),
+        "ytd": (cal.ytd_start, cal.last_week_end),
+        "ytd_yoy": (cal.ytd_start_yoy, cal.ytd_end_yoy),
+        "all": None,
+    }
+    return reach.reach_by_period(spark, out, periods)
+
+
 def reporting_calendar(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Every scorecard period bound for each date that has sales, so that reports can cover many run dates at once."""
     days = load(spark, tables_dir).listing_sales.select(F.to_date("order_date").alias("run_date")).distinct()

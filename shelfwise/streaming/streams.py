@@ -15,13 +15,13 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.operators import orders as order_ops
 from shelfwise.operators.catalog import distinct_listing_brands, listing_brand_weights
 from shelfwise.operators.sales import REVENUE, weighted
-from shelfwise.plans.loads import SALES_COLUMNS, merge_sales
+from shelfwise.plans.loads import ITEM_COLUMNS, SALES_COLUMNS, item_version_order, merge_sales
 from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.sinks import merge_latest, read_written, replace_partitions, run_dir
 from shelfwise.sources.tables import Sources, table_path
@@ -29,6 +29,14 @@ from shelfwise.sources.tables import Sources, table_path
 #: The current sales with the date they are stored by, and sales per brand and day.
 SALES_TABLE = StructType([*SCHEMAS["listing_sales"].fields, StructField("sale_date", DateType())])
 BRAND_DAYS = StructType([StructField("catalog_brand", StringType()), StructField("order_day", DateType()), StructField("revenue", DecimalType(28, 2)), StructField("units", LongType()), StructField("sales", LongType())])
+#: The stored totals of an order.
+ORDER_TOTALS = StructType([
+    StructField("order_id", LongType()), StructField("purchase_date", TimestampNTZType()), StructField("sales_channel_id", LongType()), StructField("order_status_id", LongType()),
+    StructField("lines", LongType()), StructField("cancelled_lines", LongType()), StructField("units", LongType()), StructField("item_value", DecimalType(28, 2)), StructField("last_change", TimestampNTZType()),
+])
+#: The columns that identify and describe an order, and orders per partition of the tables kept by order.
+ORDER_COLUMNS = ["order_id", "purchase_date", "sales_channel_id", "order_status_id"]
+ORDER_RANGE = 10_000_000
 #: Files that one micro-batch takes at most; each batch costs a merge, so large feeds want large batches.
 FILES_PER_BATCH = 1000
 
@@ -163,3 +171,53 @@ def stream_latest_inventory(
     sink = _upsert_aggregates(spark, f"{out}/table", ["master_id", "region"], "bucket", F.col("latest_date"))
     run_to_end(bucketed.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     return read_written(spark, f"{out}/table", sums.schema).select(*sums.columns)
+
+
+def merge_order_totals(spark: SparkSession, orders: DataFrame, items: DataFrame, out: str, orders_per_range: int = ORDER_RANGE) -> None:
+    """Merge order headers and order lines into the tables under ``out`` and total again the order ranges that they touch.
+
+    Both tables are partitioned by the same ranges of the order id.  A line waits
+    in its table until its order arrives; totals are always taken from
+    the current versions, so replaying or reordering batches changes nothing.
+    """
+    ranged = lambda rows: rows.withColumn("order_range", F.floor(F.col("order_id") / orders_per_range).cast("bigint"))
+    orders, items = ranged(orders), ranged(items)
+    merge_latest(spark, orders, f"{out}/orders", ["order_id"], [F.col(name) for name in ORDER_COLUMNS[1:]], "order_range")
+    merge_latest(spark, items, f"{out}/lines", ["order_id", "order_item_id"], item_version_order(), "order_range")
+    touched = orders.select("order_range").union(items.select("order_range")).distinct()
+    current = lambda name, like: read_written(spark, f"{out}/{name}", like.schema).join(touched, "order_range", "left_semi")
+    number = lambda column: F.coalesce(F.col(column), F.lit(0))
+    sums = (
+        current("lines", items)
+        .groupBy("order_range", "order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(number("quantity") == 0).alias("cancelled_lines"),
+            F.sum(number("quantity")).alias("units"),
+            F.sum(number("item_price")).cast(REVENUE).alias("item_value"),
+            F.max("updated_at").alias("last_change"),
+        )
+    )
+    totals = current("orders", orders).join(sums, ["order_range", "order_id"], "left").na.fill(0, ["lines", "cancelled_lines", "units"])
+    replace_partitions(spark, totals.withColumn("item_value", number("item_value").cast(REVENUE)), f"{out}/totals", "order_range")
+
+
+def stream_order_totals(
+    spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """One current row per order with its status, units and value, while orders and their lines arrive as two streams in any order."""
+    out = output or run_dir(spark, "stream_order_totals")
+    src = Sources.load(spark, tables_dir)
+    orders = stream_table(spark, tables_dir, "channel_orders", files_per_batch).withColumnRenamed("id", "order_id").withColumn("is_order", F.lit(True))
+    items = stream_table(spark, tables_dir, "order_items", files_per_batch).withColumn("is_order", F.lit(False))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_order_totals(spark, batch.where("is_order").select(*ORDER_COLUMNS), batch.where("not is_order").select(*ITEM_COLUMNS), out)
+
+    run_to_end(orders.unionByName(items, allowMissingColumns=True).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    channels = src.code_names("sales_channel", "sales_channel_id", "channel").dropDuplicates(["sales_channel_id"])
+    statuses = src.code_names("order_status", "order_status_id", "status").dropDuplicates(["order_status_id"])
+    totals = read_written(spark, f"{out}/totals", ORDER_TOTALS)
+    return totals.join(channels, "sales_channel_id", "left").join(statuses, "order_status_id", "left").select(
+        "order_id", "purchase_date", "channel", "status", "lines", "cancelled_lines", "units", "item_value", "last_change"
+    )
