@@ -169,7 +169,10 @@ def near_copies(queries: DataFrame, table: DataFrame, similarity: float = 0.8) -
                 columns = [pa.array([query for query, _ in found], pa.binary()), pa.array([close for _, close in found], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["fingerprint", "close_ids"])
 
-        return rows.mapInArrow(search, "fingerprint binary, close_ids array<bigint>")
+        # Each pass is written before the next begins, so only one set of queries is held at a time.
+        found = saved(spark, rows.mapInArrow(search, "fingerprint binary, close_ids array<bigint>"), "near_copies")
+        shared.destroy()
+        return found
 
     passes = max(1, -(-wanted.count() // QUERIES_PER_PASS))
     of_pass = F.pmod(F.xxhash64("fingerprint"), F.lit(passes))
