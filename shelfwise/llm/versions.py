@@ -35,25 +35,20 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
 
 def compare_versions(texts: DataFrame, searched: str = "doc_id % 50 = 0") -> DataFrame:
-    """Fingerprints of ``text`` and ``edited``, and how like they are to each other and to the next document's.
+    """Fingerprints of ``text`` and ``edited``, and how like the text's is to that of ``edited`` and of ``next``.
 
-    ``texts`` has ``doc_id``, ``next_id``, ``text`` and ``edited``; other columns pass through.
+    ``texts`` has ``doc_id`` and these three texts; other columns pass through.  All
+    three are fingerprinted where they are at hand, so no later look-up shuffles the rows again.
     Documents with equal fingerprints form a class, named ``class_id`` after
     its smallest doc_id, of ``class_size`` documents.  Those that ``searched`` holds for also get ``close_classes``,
     the other classes that are near copies of them; so thousands of equal texts add one id to a list, not thousands.
     """
     spark = texts.sparkSession
-    made = saved(spark, fingerprint_texts(texts, fingerprint="text", edited_fingerprint="edited"), "fingerprints")
+    prints = fingerprint_texts(texts, fingerprint="text", edited_fingerprint="edited", next_fingerprint="next")
+    near = {"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next_fingerprint")}
+    made = saved(spark, prints.withColumns(near).drop("next_fingerprint"), "fingerprints")
     classes = saved(spark, made.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")), "fingerprint_classes")
     asked = F.coalesce(F.expr(searched), F.lit(False))
     close = near_copies(made.where(asked), classes.select(F.col("class_id").alias("doc_id"), "fingerprint"))
     classes = classes.join(close, "fingerprint", "left").withColumn("close_ids", F.array_remove("close_ids", F.col("class_id")))
-    of_next = made.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return (
-        made.join(classes, "fingerprint")
-        .join(of_next, "next_id")
-        .withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
-        .withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
-        .withColumn("close_classes", F.when(asked, F.col("close_ids")))
-        .drop("next_fingerprint", "close_ids")
-    )
+    return made.join(classes, "fingerprint").withColumn("close_classes", F.when(asked, F.col("close_ids"))).drop("close_ids")
