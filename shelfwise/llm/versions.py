@@ -51,4 +51,11 @@ def compare_versions(texts: DataFrame, searched: str = "doc_id % 50 = 0") -> Dat
     asked = F.coalesce(F.expr(searched), F.lit(False))
     close = near_copies(made.where(asked), classes.select(F.col("class_id").alias("doc_id"), "fingerprint"))
     classes = classes.join(close, "fingerprint", "left").withColumn("close_ids", F.array_remove("close_ids", F.col("class_id")))
-    return made.join(classes, "fingerprint").withColumn("close_classes", F.when(asked, F.col("close_ids"))).drop("close_ids")
+    # A document alone in its class and without near copies needs no look-up; written apart, the rest is known by its size to the planner.
+    shared = saved(spark, classes.where("class_size > 1 or size(close_ids) > 0"), "shared_fingerprints")
+    found = made.join(shared, "fingerprint", "left")
+    return found.withColumns({
+        "class_id": F.coalesce("class_id", "doc_id"),
+        "class_size": F.coalesce("class_size", F.lit(1)),
+        "close_classes": F.when(asked, F.coalesce("close_ids", F.array().cast("array<bigint>"))),
+    }).drop("close_ids")
