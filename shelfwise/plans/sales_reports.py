@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.functions.dates import DAY, lit_date, period_bounds
 from shelfwise.operators import analytics, catalog, drivers, metrics, reach, revisions, sales
+from shelfwise.operators.learned_forecast import learned_weekly_forecast
 from shelfwise.plans.common import calendar, load
 from shelfwise.sources.sinks import replace_table, run_dir
 from shelfwise.sources.tables import Sources
@@ -161,4 +162,4 @@ def account_owner_sales(spark: SparkSession, tables_dir: str, config: ReportConf
 def learned_weekly_demand_forecast(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Next thirteen Sunday weeks of units per brand, learned from its sales history."""
     weekly = sales.weekly_brand_sales(branded_daily(load(spark, tables_dir), config))
-    return analytics.learned_weekly_forecast(weekly, calendar(config), config.smoothing_alpha, config.horizon_weeks)
+    return learned_weekly_forecast(weekly, calendar(config), config.smoothing_alpha, config.horizon_weeks)
