@@ -157,6 +157,32 @@ def streamed_order_status(
     return status_report(lines, restored_quantity(), restored_price(), restored_discount(), excluded)
 
 
+def order_size_profile(src: Sources, zone: str) -> DataFrame:
+    """How large orders are: counts, units and gross value per channel, local month and number of lines.
+
+    A line counts once, by its latest version.  Orders without lines have size 0,
+    lines without an order are left out.  Every step up to the last grouping goes
+    by order, so tables stored by order id are not shuffled before it.
+    """
+    version = F.struct("updated_at", "created_at", restored_quantity().alias("qty"), (F.coalesce(restored_price(), F.lit(0)) + restored_discount()).alias("value"))
+    lines = src.order_items.groupBy("order_id", "order_item_id").agg(F.max(version).alias("line"))
+    sizes = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("line.qty").alias("units"), F.sum("line.value").alias("value")
+    )
+    placed = src.channel_orders.select(F.col("id").alias("order_id"), "sales_channel_id", F.trunc(local_date(F.col("purchase_date"), zone), "month").alias("month"))
+    profile = (
+        placed.join(sizes, "order_id", "left")
+        .groupBy("sales_channel_id", "month", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast(SUM_MONEY).alias("gross_value"),
+        )
+    )
+    channels = src.code_names("sales_channel", "sales_channel_id", "channel")
+    return profile.join(channels, "sales_channel_id", "left").select("channel", "month", "n_lines", "orders", "units", "gross_value")
+
+
 def order_report_sort(df: DataFrame) -> DataFrame:
     return df.orderBy(F.asc_nulls_last("partner_brand"), F.asc_nulls_last("order_date_pst"), F.asc_nulls_last("status"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT, ReportConfig
 from shelfwise.operators import orders, quality
 from shelfwise.plans.common import load
+from shelfwise.sources.order_store import store_orders
 
 
 def enrich_order_lines(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
@@ -22,6 +23,11 @@ def daily_order_status(spark: SparkSession, tables_dir: str, config: ReportConfi
     return orders.order_report_sort(report)
 
 
+def order_size_profile(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
+    """Orders, units and value per channel, local month and number of lines, from orders stored by id."""
+    return orders.order_size_profile(store_orders(spark, load(spark, tables_dir)), config.order_zone)
+
+
 def order_items_on(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT) -> DataFrame:
     """Every order item row created on the extract day, unchanged."""
     return orders.order_items_on(load(spark, tables_dir).order_items, config.extract_day)

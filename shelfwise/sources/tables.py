@@ -48,6 +48,10 @@ class Sources:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         return cls(spark, frames=frames)
 
+    def with_tables(self, **frames: DataFrame) -> "Sources":
+        """The same bundle with some tables replaced."""
+        return Sources(self.spark, self.tables_dir, {**self._frames, **frames})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.tables_dir is None:
