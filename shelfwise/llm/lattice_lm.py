@@ -23,8 +23,10 @@ from shelfwise.llm.saved import saved
 from shelfwise.llm.secret_scan import read_ranks, vocabulary_file
 from shelfwise.llm.text_arrays import HashIndex, blocks, span_hashes, text_bytes, word_bounds
 
-#: Longer pieces of the vocabulary are left out.
-LONGEST_PIECE = 12
+#: Longer words are cut step by step instead of many at a time.
+LONG_WORD = 2048
+#: About how many pairs of a place and a piece length are looked at together.
+CELLS = 1 << 21
 #: Words whose figures every task holds; all other words are joined.
 COMMON_WORDS = 1 << 17
 
@@ -34,6 +36,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray):
         self.pieces, self.log_p = pieces, log_p
+        self.longest = max(map(len, pieces), default=0)
         data, bounds = _joined(pieces)
         self.index = HashIndex(span_hashes(data, bounds[:-1], bounds[1:], fold_case=False))
 
@@ -41,17 +44,17 @@ class PieceModel:
     def from_vocabulary(cls, ranks: dict[bytes, int]) -> PieceModel:
         """A piece may begin with the space before a word; the earlier a piece was merged, the likelier it is at first."""
         in_word = re.compile(rb" ?[^A-Z\x09-\x0D\x20]*")
-        usable = [piece for piece in sorted(ranks, key=ranks.get) if len(piece) <= LONGEST_PIECE and in_word.fullmatch(piece)]
+        usable = [piece for piece in sorted(ranks, key=ranks.get) if in_word.fullmatch(piece)]
         share = 1 / np.arange(10, len(usable) + 10)
         return cls(usable, np.log(share / share.sum()))
 
-    def _edges(self, data: np.ndarray) -> np.ndarray:
-        """For each length and position the piece that begins there, or -1."""
-        edges = np.full((LONGEST_PIECE + 1, len(data)), -1, np.int32)
-        for length in range(1, min(LONGEST_PIECE, len(data)) + 1):
+    def _edges(self, data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each length up to ``depth`` and each place the piece that begins there, or -1, and its log probability."""
+        edges = np.full((depth + 1, len(data)), -1, np.int32)
+        for length in range(1, min(depth, len(data)) + 1):
             at = np.arange(len(data) - length + 1)
             edges[length, : len(at)] = self.index.find(span_hashes(data, at, at + length, fold_case=False))
-        return edges
+        return edges, np.where(edges >= 0, self.log_p[edges], -np.inf)
 
     def _sums(self, scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, backward: bool) -> np.ndarray:
         """Log probability of what lies before (or after) each position of each word, over all segmentations."""
@@ -62,7 +65,7 @@ class PieceModel:
         sums[base + lengths if backward else base] = 0
         for step in range(1, int(lengths.max(initial=0)) + 1):
             n = int(np.searchsorted(-lengths, -step, side="right"))
-            reach = np.arange(1, min(step, LONGEST_PIECE) + 1)[:, None]
+            reach = np.arange(1, min(step, len(scores) - 1) + 1)[:, None]
             if backward:
                 here = lengths[:n] - step
                 terms = sums[base[:n] + here + reach] + scores[reach, starts[:n] + here]
@@ -75,28 +78,73 @@ class PieceModel:
                 sums[base[:n] + here] = np.log(np.exp(terms - top).sum(0)) + top
         return sums
 
-    def word_scores(self, data: np.ndarray, bounds: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, data: np.ndarray, bounds: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray] | None, expected: np.ndarray) -> np.ndarray:
+        """Log probability of words of about the same length; adds the uses of their pieces to ``expected``."""
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        edges, scores = self._edges(data, min(self.longest, int(lengths.max())))
+        forward = self._sums(scores, starts, lengths, backward=False)
+        total = forward[starts + np.arange(len(starts)) + lengths]
+        if weigh is not None:
+            weights, after = weigh(total), self._sums(scores, starts, lengths, backward=True)
+            word = np.repeat(np.arange(len(starts)), lengths)
+            room = np.repeat(bounds[1:], lengths) - np.arange(len(data))
+            for length in range(1, len(edges)):
+                ok = np.flatnonzero((edges[length] >= 0) & (room >= length))
+                share = np.exp(forward[ok + word[ok]] + scores[length, ok] + after[ok + word[ok] + length] - total[word[ok]])
+                expected += np.bincount(edges[length, ok], share * weights[word[ok]], len(self.pieces))
+        return total
+
+    def _long_word(self, data: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray] | None, expected: np.ndarray) -> np.ndarray:
+        """The same for one long word, whose pieces are looked up stretch by stretch; only two sums per byte are kept."""
+        n, depth = len(data), self.longest
+        stretches = range(0, n, max(1, CELLS // (depth + 1)))
+        before = np.full(n + depth + 1, -np.inf)
+        before[0] = 0
+        for first in stretches:
+            scores = self._edges(data[first : first + stretches.step + depth], depth)[1].T[:, 1:]
+            for at in range(first, min(first + stretches.step, n)):
+                reached = before[at + 1 : at + depth + 1]
+                np.logaddexp(reached, before[at] + scores[at - first], out=reached)
+        total = before[n : n + 1].copy()
+        if weigh is not None:
+            weight, after = weigh(total)[0], np.full(n + depth + 1, -np.inf)
+            after[n] = 0
+            for first in reversed(stretches):
+                edges, scores = self._edges(data[first : first + stretches.step + depth], depth)
+                end = min(first + stretches.step, n)
+                by_place = scores.T[:, 1:]
+                for at in range(end - 1, first - 1, -1):
+                    after[at] = np.logaddexp.reduce(by_place[at - first] + after[at + 1 : at + depth + 1])
+                for length in range(1, depth + 1):
+                    ok = np.flatnonzero(edges[length, : end - first] >= 0)
+                    share = np.exp(before[first + ok] + scores[length, ok] + after[first + ok + length] - total)
+                    expected += np.bincount(edges[length, ok], share * weight, len(self.pieces))
+        return total
+
+    def word_scores(
+        self, data: np.ndarray, bounds: np.ndarray, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each word (with the space before it) over all segmentations.
 
-        ``weigh`` turns these into weights of the words; then the expected
-        number of uses of each piece is returned too.
+        ``weigh`` turns these, and the numbers of their words, into weights of the
+        words; then the expected number of uses of each piece is returned too.
+        Words of about the same length are handled together, in lots of bounded size.
         """
-        edges, starts, lengths = self._edges(data), bounds[:-1], np.diff(bounds)
-        scores = np.where(edges >= 0, self.log_p[edges], -np.inf)
-        forward = self._sums(scores, starts, lengths, backward=False)
-        base = starts + np.arange(len(starts))
-        total = forward[base + lengths]
-        if weigh is None:
-            return total, np.zeros(0)
-        weights = weigh(total)
-        after = self._sums(scores, starts, lengths, backward=True)
-        word = np.repeat(np.arange(len(starts)), lengths)
-        at, expected = np.arange(len(data)), np.zeros(len(self.pieces))
-        room = np.repeat(bounds[1:], lengths) - at
-        for length in range(1, LONGEST_PIECE + 1):
-            ok = np.flatnonzero((edges[length] >= 0) & (room >= length))
-            share = np.exp(forward[ok + word[ok]] + scores[length, ok] + after[ok + word[ok] + length] - total[word[ok]])
-            expected += np.bincount(edges[length, ok], share * weights[word[ok]], len(self.pieces))
+        total, expected = np.zeros(len(bounds) - 1), np.zeros(len(self.pieces))
+        lengths = np.diff(bounds)
+        order = np.argsort(lengths, kind="stable")
+        size = lengths[order]
+        lot = np.cumsum(size * np.minimum(size, self.longest)) // CELLS
+        doubled = np.ceil(np.log2(np.maximum(size, 1)))
+        new = (np.diff(lot) > 0) | (np.diff(doubled) > 0) | (size[1:] > LONG_WORD)
+        for chosen in np.split(order, np.flatnonzero(new) + 1) if len(order) else ():
+            own = np.append(0, np.cumsum(lengths[chosen]))
+            part = data[np.repeat(bounds[chosen] - own[:-1], lengths[chosen]) + np.arange(own[-1])]
+            weights = weigh and (lambda log_p, chosen=chosen: weigh(log_p, chosen))
+            if len(part) > LONG_WORD and len(chosen) == 1:
+                total[chosen] = self._long_word(part, weights, expected)
+            else:
+                total[chosen] = self._words(part, own, weights, expected)
         return total, expected
 
     def learned(self, expected: np.ndarray) -> PieceModel:
@@ -182,7 +230,7 @@ def learn_pieces(words: DataFrame, model: PieceModel, corpus: CorpusCounts, roun
             for batch in batches:
                 for part in word_blocks(batch):
                     n = np.asarray(part["n"], np.float64)
-                    surprise = lambda log_p, n=n: n / (1 + corpus.word(n - 1) / np.exp(log_p + np.log(corpus.new_word)).clip(1e-300))
+                    surprise = lambda log_p, at, n=n: n[at] / (1 + corpus.word(n[at] - 1) / np.exp(log_p + np.log(corpus.new_word)).clip(1e-300))
                     total += pieces.word_scores(*spaced(part["word"]), surprise)[1]
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["piece", "expected"])

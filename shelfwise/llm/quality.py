@@ -22,6 +22,8 @@ from shelfwise.llm.text_arrays import blocks, word_hashes
 #: Shares of the 256 byte values, shares of adjacent byte classes, and what is said of words.
 CLASSES = 8
 FEATURES = 256 + CLASSES * CLASSES + 5
+#: How fast the score moves from 0 to 1 with the model's output, which aims at -1 for bad texts and 1 for good ones.
+STEEPNESS = 4
 
 
 def byte_classes() -> np.ndarray:
@@ -76,58 +78,110 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_nonnegative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.02, decay: float = 1e-3) -> QualityModel:
-    """Minimise the non-negative positive-unlabelled risk of a logistic model by gradient steps (Adam)."""
-    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-2
-    good, mixed = (positive - mean) / scale, (unlabelled - mean) / scale
-    theta, m, v = np.zeros(good.shape[1] + 1), 0.0, 0.0
-    theta[-1] = np.log(prior / (1 - prior))
-    for step in range(1, steps + 1):
-        p_good, p_mixed = sigmoid(good @ theta[:-1] + theta[-1]), sigmoid(mixed @ theta[:-1] + theta[-1])
-        bad_risk = -np.log(1 - p_mixed + 1e-12).mean() + prior * np.log(1 - p_good + 1e-12).mean()
-        # The slope of each loss in the model's output.
-        as_good, as_bad_good, as_bad_mixed = prior * (p_good - 1) / len(good), -prior * p_good / len(good), p_mixed / len(mixed)
-        if bad_risk < 0:  # overfitted: only undo that
-            on_good, on_mixed = -as_bad_good, -as_bad_mixed
-        else:
-            on_good, on_mixed = as_good + as_bad_good, as_bad_mixed
-        slope = np.append(on_good @ good + on_mixed @ mixed + decay * theta[:-1], on_good.sum() + on_mixed.sum())
-        m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
-        theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(mean, scale, theta[:-1], float(theta[-1]), prior)
-
-
-def features_of(docs: DataFrame) -> np.ndarray:
-    """Features of a bounded set of texts, made on the executors."""
-
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Moments:
+    """Sums over the texts of one kind of all products of two features; the last feature is 1."""
+
+    products: np.ndarray
+
+    @property
+    def count(self) -> float:
+        return float(self.products[-1, -1])
+
+    def scaled(self, change: np.ndarray) -> np.ndarray:
+        """Mean products of the features after the linear map ``change``."""
+        return change @ (self.products / self.count) @ change.T
+
+
+def fit_nonnegative_risk(positive: Moments, unlabelled: Moments, prior: float, decay: float = 0.1) -> QualityModel:
+    """Minimise the non-negative positive-unlabelled risk of a linear model under squared loss.
+
+    That risk depends on the texts through their moments alone, so it is exact
+    for any number of them.  With ``a`` the loss on positives and ``b`` the loss of
+    calling unlabelled text bad (less what good texts account for), the minimum
+    of ``a + max(0, b)`` also minimises ``a + share * b``, with a share of 1 if ``b``
+    isn't negative there, else with the share that brings ``b`` to zero.
+    """
+    mean = unlabelled.products[-1, :-1] / unlabelled.count
+    spread = np.diag(unlabelled.products)[:-1] / unlabelled.count - mean**2
+    scale = np.sqrt(np.maximum(spread, 0)) + 1e-2
+    change = np.diag(np.append(1 / scale, 1.0))
+    change[:-1, -1] = -mean / scale
+    good, mixed = positive.scaled(change), unlabelled.scaled(change)
+    penalty = decay * np.eye(len(good))
+
+    def best(share: float) -> np.ndarray:
+        return np.linalg.solve(prior * (1 - share) * good + share * mixed + penalty, prior * (1 + share) * good[-1] - share * mixed[-1])
+
+    def called_bad(weights: np.ndarray) -> float:
+        """The mean of (output + 1) squared over bad texts, times their share."""
+        loss = lambda products: weights @ products @ weights + 2 * weights @ products[-1] + 1
+        return loss(mixed) - prior * loss(good)
+
+    low, high = 0.0, 1.0
+    if called_bad(best(high)) < 0:
+        for _ in range(40):
+            middle = (low + high) / 2
+            low, high = (middle, high) if called_bad(best(middle)) >= 0 else (low, middle)
+        high = low
+    weights = STEEPNESS * best(high)
+    return QualityModel(mean, scale, weights[:-1], float(weights[-1]), prior)
+
+
+def text_moments(texts: DataFrame) -> tuple[Moments, Moments]:
+    """Moments of the rows of ``texts`` (text, trusted) that are trusted, and of all rows.
+
+    A task adds up what it reads and hands on one matrix per kind, line by line;
+    there are a few tasks per core, however many files the texts lie in.
+    """
+    size = FEATURES + 1
+
+    def lines(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at = np.flatnonzero(sums.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([sums[line].tobytes() for line in at], pa.binary())], ["line", "sums"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, size, size))
+        for batch in batches:
+            rows = np.c_[text_features(batch["text"]), np.ones(batch.num_rows)]
+            trusted = rows[np.asarray(batch["trusted"].to_numpy(zero_copy_only=False), bool)]
+            sums += trusted.T @ trusted, rows.T @ rows
+        yield from lines(sums.reshape(2 * size, size))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * size, size))
         for batch in batches:
-            rows = text_features(batch["text"]).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in rows], pa.binary())], ["features"])
+            for line, part in zip(batch["line"].to_pylist(), batch["sums"].to_pylist()):
+                sums[line] += np.frombuffer(part)
+        yield from lines(sums)
 
-    rows = docs.select("text").mapInArrow(make, "features binary").toArrow()["features"]
-    return np.frombuffer(b"".join(rows.to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    schema, tasks = "line bigint, sums binary", 4 * texts.sparkSession.sparkContext.defaultParallelism
+    # Each line is finished by one task, so the driver gets two matrices.
+    found = texts.coalesce(tasks).mapInArrow(measure, schema).repartition(16, "line").mapInArrow(add, schema).toArrow()
+    sums = np.zeros((2 * size, size))
+    for line, total in zip(found["line"].to_pylist(), found["sums"].to_pylist()):
+        sums[line] = np.frombuffer(total)
+    return Moments(sums[:size]), Moments(sums[size:])
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, most_examples: int = 10_000) -> QualityModel | None:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    Trusted positives are the texts with quality 1.  Unlabelled text is drawn
-    from all of ``docs``.  The class prior is the share of quality 1 among the
-    labels.  Each of the two samples has about ``most_examples`` texts, chosen
-    by a hash of doc_id.  Returns None if there is no positive or no text.
+    Trusted positives are texts with quality 1: all of them, or about
+    ``most_examples`` chosen by a hash of doc_id.  All rows of ``docs`` are the
+    unlabelled text, those without an id too.  The class prior is the share of
+    quality 1 among the labels.  Returns None if there is no positive or no text.
     """
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("example")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     known = docs.select("doc_id").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
     counts = known.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).first()
-    total = docs.count()
-    if not counts["good"] or not total:
+    if not counts["good"]:
         return None
     good = known.where("quality = 1").where(draw < most_examples / counts["good"]).select("doc_id").distinct()
-    texts = docs.select("doc_id", "text")
-    positive = features_of(texts.join(F.broadcast(good), "doc_id", "left_semi"))  # about most_examples ids
-    unlabelled = features_of(texts.where(F.coalesce(draw, F.lit(0.0)) < most_examples / total))
-    if not len(positive) or not len(unlabelled):
+    # About most_examples ids are sent to all tasks.
+    texts = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    positive, unlabelled = text_moments(texts.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+    if not positive.count:
         return None
     return fit_nonnegative_risk(positive, unlabelled, min(0.99, max(0.01, counts["good"] / counts["n"])))
 
