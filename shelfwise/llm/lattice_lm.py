@@ -48,12 +48,16 @@ class PieceModel:
         share = 1 / np.arange(10, len(usable) + 10)
         return cls(usable, np.log(share / share.sum()))
 
-    def _edges(self, data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each length up to ``depth`` and each place the piece that begins there, or -1, and its log probability."""
+    def _edges(self, data: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each length up to ``depth`` and each place the piece that begins there, or -1, and its log probability.
+
+        ``room`` is the number of bytes from each place to the end of its word.
+        """
         edges = np.full((depth + 1, len(data)), -1, np.int32)
-        for length in range(1, min(depth, len(data)) + 1):
-            at = np.arange(len(data) - length + 1)
-            edges[length, : len(at)] = self.index.find(span_hashes(data, at, at + length, fold_case=False))
+        at = np.arange(len(data))
+        for length in range(1, depth + 1):
+            at = at[room[at] >= length]
+            edges[length, at] = self.index.find(span_hashes(data, at, at + length, fold_case=False))
         return edges, np.where(edges >= 0, self.log_p[edges], -np.inf)
 
     def _sums(self, scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, backward: bool) -> np.ndarray:
@@ -81,15 +85,15 @@ class PieceModel:
     def _words(self, data: np.ndarray, bounds: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray] | None, expected: np.ndarray) -> np.ndarray:
         """Log probability of words of about the same length; adds the uses of their pieces to ``expected``."""
         starts, lengths = bounds[:-1], np.diff(bounds)
-        edges, scores = self._edges(data, min(self.longest, int(lengths.max())))
+        room = np.repeat(bounds[1:], lengths) - np.arange(len(data))
+        edges, scores = self._edges(data, room, min(self.longest, int(lengths.max())))
         forward = self._sums(scores, starts, lengths, backward=False)
         total = forward[starts + np.arange(len(starts)) + lengths]
         if weigh is not None:
             weights, after = weigh(total), self._sums(scores, starts, lengths, backward=True)
             word = np.repeat(np.arange(len(starts)), lengths)
-            room = np.repeat(bounds[1:], lengths) - np.arange(len(data))
             for length in range(1, len(edges)):
-                ok = np.flatnonzero((edges[length] >= 0) & (room >= length))
+                ok = np.flatnonzero(edges[length] >= 0)
                 share = np.exp(forward[ok + word[ok]] + scores[length, ok] + after[ok + word[ok] + length] - total[word[ok]])
                 expected += np.bincount(edges[length, ok], share * weights[word[ok]], len(self.pieces))
         return total
@@ -100,8 +104,13 @@ class PieceModel:
         stretches = range(0, n, max(1, CELLS // (depth + 1)))
         before = np.full(n + depth + 1, -np.inf)
         before[0] = 0
+
+        def edges_from(first: int) -> tuple[np.ndarray, np.ndarray]:
+            part = data[first : first + stretches.step + depth]
+            return self._edges(part, len(part) - np.arange(len(part)), depth)
+
         for first in stretches:
-            scores = self._edges(data[first : first + stretches.step + depth], depth)[1].T[:, 1:]
+            scores = edges_from(first)[1].T[:, 1:]
             for at in range(first, min(first + stretches.step, n)):
                 reached = before[at + 1 : at + depth + 1]
                 np.logaddexp(reached, before[at] + scores[at - first], out=reached)
@@ -110,7 +119,7 @@ class PieceModel:
             weight, after = weigh(total)[0], np.full(n + depth + 1, -np.inf)
             after[n] = 0
             for first in reversed(stretches):
-                edges, scores = self._edges(data[first : first + stretches.step + depth], depth)
+                edges, scores = edges_from(first)
                 end = min(first + stretches.step, n)
                 by_place = scores.T[:, 1:]
                 for at in range(end - 1, first - 1, -1):
