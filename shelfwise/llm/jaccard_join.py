@@ -3,13 +3,15 @@
 A document is the set of its word shingles.  Two sets that are similar enough
 must share a shingle among the rarest few of each, their prefixes.  Documents
 with the same prefix and size form a group, and only groups are joined.
-Group pairs pass filters on size, on the shared shingle's place and, for groups
+Edited versions of a text share many shingles, so the shingles that the same groups
+have are one list, and a pair counts only from its first shared shingle on.
+Group pairs pass filters on size, on that shingle's place and, for groups
 of one, on a bitmap of the set.  The pairs that are left are expanded to their members and
 verified on the whole sets.
 
 Only who is linked with whom through others matters here, so most of the pairs
 within a group of near copies need no check: first all documents are compared with one
-document per shared shingle, then only pairs that this has not connected yet.
+document per list, then only pairs that this has not connected yet.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from shelfwise.llm.text_arrays import blocks, run_hashes, shingle_sets, word_has
 
 #: Shingles are ordered by how often their bucket occurs.
 BUCKETS = 1 << 18
-BITMAP_BITS = 256
+#: Edited versions of texts of up to about 2,000 shingles are told apart by so many.
+BITMAP_BITS = 1024
 #: Bits of the larger sketches that pairs are compared by before their whole sets are.
 SKETCH_BITS = 4096
 #: Ids of texts to verify (8 bytes each) up to this many are sent to all tasks; more are joined by a shuffle.
@@ -130,15 +133,22 @@ def places_allow(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent:
     return most_shared * (100 + percent) >= (n_a + n_b) * percent
 
 
+def first_places_allow(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar if the shingles at these places are the first that they share, so nothing before them is."""
+    return F.least(n_a - at_a, n_b - at_b) * (100 + percent) >= (n_a + n_b) * percent
+
+
 def bitmaps_allow(n_a: Column, a: Column, n_b: Column, b: Column, percent: int) -> Column:
     """Each bit tells whether an odd number of shingles fell on it, so differing bits count differing shingles at least."""
     differing = reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(BITMAP_BITS // 64)])
     return F.coalesce(differing * (100 + percent) <= (n_a + n_b) * (100 - percent), F.lit(True))
 
 
-def shared_shingles(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The prefix shingles that several groups have: a row per shingle and group with its place, and the shingle's hub.
+def shared_lists(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Which groups share prefix shingles: a row per list and group with the place of its first such shingle, and the list's hub.
 
+    A list stands for all shingles that exactly the same groups have.  Should two lists
+    get the same name, their groups are compared with each other too, and none is lost.
     Most shingles are in one group only.  They are found by half of their hash
     first, so that few of them are shuffled with all that belongs to them.
     """
@@ -147,9 +157,11 @@ def shared_shingles(rows: DataFrame, groups: DataFrame) -> DataFrame:
     places = rows.join(leaders, rows["row"] == leaders["leader"]).select(leaders["n"], leaders["group"], "leader", F.posexplode("prefix").alias("at", "shingle"))
     again = saved(spark, places.groupBy(half.alias("half")).count().where("count > 1").select("half"), "repeated_shingles")
     places = places.join(broadcast_if_small(again, MOST_BROADCAST), half == F.col("half"), "left_semi").repartition("shingle")
-    # The hub of a shingle has the fewest rarer ones, so of near copies the one with the fewest edits of its own.
-    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("at", "group", "n", "leader")).alias("hub")).where("groups > 1")
-    return places.join(shared.select("shingle", "hub"), "shingle")
+    shared = places.groupBy("shingle").agg(F.count("*").alias("groups"), F.bit_xor(F.xxhash64("leader")).alias("list")).where("groups > 1")
+    lists = places.join(shared.select("shingle", "list"), "shingle").groupBy("list", "n", "group", "leader").agg(F.min("at").alias("at"))
+    lists = saved(spark, lists, "shared_shingles")
+    # The hub of a list has the fewest rarer shingles, so of near copies the one with the fewest edits of its own.
+    return lists.join(lists.groupBy("list").agg(F.min(F.struct("at", "group", "n", "leader")).alias("hub")), "list")
 
 
 def verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -193,10 +205,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     members = saved(spark, members, "shingle_sets")
 
     groups = saved(spark, members.groupBy("n", "group").agg(F.min("id").alias("leader"), F.count("*").alias("members")), "prefix_groups")
-    lists = saved(spark, shared_shingles(rows, groups), "shared_shingles")
+    lists = saved(spark, shared_lists(rows, groups), "shared_lists")
     crowded = groups.where("members > 1").select("n", "group", "leader")
 
-    # Compare every member with the leader of its group and with one leader per shared shingle.
+    # Compare every member with the leader of its group and with one leader per list.
     narrow = members.select("id", "n", "group", "bitmap")
     n, at, hub = F.col("n"), F.col("at"), F.col("hub")
     near_hub = lists.where("leader <> hub.leader").where(sizes_allow(n, hub["n"], percent) & places_allow(n, at, hub["n"], hub["at"], percent))
@@ -215,18 +227,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     state = known.groupBy("n", "group").agg(F.when(same, F.min("component")).alias("component"), F.when(F.count("*") == 1, F.first("bitmap")).alias("bitmap"))
     open_lists = lists.join(state, ["n", "group"])
     hub_state = known.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
-    marked = saved(spark, open_lists.withColumn("hub_id", F.col("hub.leader")).join(hub_state, "hub_id").select("shingle", "n", "group", "at", "component", "bitmap", "hub_component"), "open_lists")
+    marked = saved(spark, open_lists.withColumn("hub_id", F.col("hub.leader")).join(hub_state, "hub_id").select("list", "n", "group", "at", "component", "bitmap", "hub_component"), "open_lists")
     apart = lambda x, y: F.coalesce(x != y, F.lit(True))
     a, b = marked.where(apart(F.col("component"), F.col("hub_component"))).alias("a"), marked.alias("b")
     of = lambda side: [F.col(f"{side}.{name}") for name in ("n", "at", "bitmap", "component", "group")]
     (n_a, at_a, bits_a, in_a, group_a), (n_b, at_b, bits_b, in_b, group_b) = of("a"), of("b")
     group_pairs = a.join(
         b,
-        (F.col("a.shingle") == F.col("b.shingle"))
+        (F.col("a.list") == F.col("b.list"))
         & apart(in_a, in_b)
         & ((n_a != n_b) | (group_a != group_b))
         & sizes_allow(n_a, n_b, percent)
-        & places_allow(n_a, at_a, n_b, at_b, percent)
+        & first_places_allow(n_a, at_a, n_b, at_b, percent)
         & bitmaps_allow(n_a, bits_a, n_b, bits_b, percent),
     ).select(n_a.alias("n_a"), group_a.alias("group_a"), n_b.alias("n_b"), group_b.alias("group_b"))
     within = state.where("component is null").select(F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
